@@ -135,6 +135,8 @@ def link_pairs(
         F.when(~ka, F.lit(a.hub.bk)),
         F.when(~kb, F.lit(b.hub.bk)),
     )
+    if a.hub.bk == b.hub.bk:
+        raise ValueError("a link needs two distinct hub key names")
     orphan = flagged.where(~(ka & kb)).select(a.hub.bk, b.hub.bk, missing.alias("missing"))
     return known, orphan
 
@@ -189,3 +191,65 @@ def load_satellite(source: DataFrame, spec: SatSpec, ctx: RunContext) -> DataFra
 def drop_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The vault table form of a loader result: business keys removed."""
     return df.drop(*keys)
+
+
+def event_pairs(events: DataFrame, spec: LinkSpec, hubs: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Known and orphan key pairs of an event table, as ``link_pairs`` gives them."""
+    return link_pairs(events, spec, hubs)
+
+
+def load_event_satellite(
+    events: DataFrame,
+    known_pairs: DataFrame,
+    spec: LinkSpec,
+    ctx: RunContext,
+    user_from: str = "user_id_from",
+    event: str = "event",
+    event_ts: str = "event_datetime",
+    distinct: bool = False,
+) -> DataFrame:
+    """One satellite row per event whose pair is a known link; repeats kept.
+
+    The events are joined to the distinct known pairs, not to the two hubs
+    separately, so each event row takes part in a single shuffle join.  With
+    ``distinct`` exact duplicate events collapse to one row.
+    """
+    a, b = spec.refs
+    rows = events.select(a.source_col, b.source_col, user_from, event, event_ts)
+    if distinct:
+        rows = rows.distinct()
+    on = [a.hub.bk, b.hub.bk]
+    rows = rows.withColumnsRenamed({a.source_col: a.hub.bk, b.source_col: b.hub.bk})
+    joined = rows.join(known_pairs.select(*on), on, "inner")
+    hk = hash_key(hash_key(a.hub.bk), hash_key(b.hub.bk))
+    return joined.select(
+        hk.alias(spec.hk),
+        F.col(a.hub.bk),
+        F.col(b.hub.bk),
+        F.col(user_from),
+        F.col(event),
+        F.col(event_ts).cast("timestamp_ntz").alias("event_dt"),
+        *audit(ctx),
+    )
+
+
+def quarantine_events(
+    events: DataFrame,
+    orphan_pairs: DataFrame,
+    spec: LinkSpec,
+    names: Mapping[str, str],
+) -> DataFrame:
+    """Events whose pair is an orphan, with a reason naming the failed side(s).
+
+    The join is NULL-safe on both keys, because a NULL key is an orphan too.
+    ``names`` maps each hub key column to its reason word.
+    """
+    a, b = spec.refs
+    o = orphan_pairs.select(
+        F.col(a.hub.bk).alias("_a"), F.col(b.hub.bk).alias("_b"), F.col("missing")
+    )
+    cond = F.col(a.source_col).eqNullSafe(F.col("_a")) & F.col(b.source_col).eqNullSafe(F.col("_b"))
+    joined = events.join(o, cond, "inner")
+    fa, fb = F.col("missing").contains(a.hub.bk), F.col("missing").contains(b.hub.bk)
+    reason = F.when(fa & fb, F.lit("both")).when(fa, F.lit(names[a.hub.bk])).otherwise(F.lit(names[b.hub.bk]))
+    return joined.withColumn("reason", reason).drop("_a", "_b", "missing")
