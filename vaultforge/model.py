@@ -9,6 +9,7 @@ questions such as how many of a group's joiners went on to write in it.
 from __future__ import annotations
 
 from vaultforge.operators.vault import HubSpec, LinkRef, LinkSpec, SatSpec
+from vaultforge.sources.landing import FieldSpec, FileSpec
 
 USERS, GROUPS, DIALOGS, GROUP_LOG = "chat_users", "chat_groups", "dialogs", "group_log"
 MEMBERS, MEMBERS_INC, LANDING = "members", "members_inc", "landing_files"
@@ -59,3 +60,45 @@ VAULT_TABLES = (
     "s_admins", "s_group_name", "s_group_private_status", "s_dialog_info",
     "s_user_socdem", "s_user_chatinfo", "s_auth_history",
 )
+
+
+# Delivered file formats, one per staging table.  Widths are UTF-8 bytes.
+
+USERS_FILE = FileSpec("users", USERS, (
+    FieldSpec("id", "int", required=True),
+    FieldSpec("chat_name", max_bytes=200),
+    FieldSpec("registration_dt", "ts"),
+    FieldSpec("country", max_bytes=200),
+    FieldSpec("age", "int", non_negative=True),
+))
+GROUPS_FILE = FileSpec("groups", GROUPS, (
+    FieldSpec("id", "int", required=True),
+    FieldSpec("admin_id", "int"),
+    FieldSpec("group_name", max_bytes=100),
+    FieldSpec("registration_dt", "ts"),
+    FieldSpec("is_private", "bool"),
+))
+DIALOGS_FILE = FileSpec("dialogs", DIALOGS, (
+    FieldSpec("message_id", "int", required=True),
+    FieldSpec("message_ts", "ts"),
+    FieldSpec("message_from", "int"),
+    FieldSpec("message_to", "int"),
+    FieldSpec("message", max_bytes=1000),
+    FieldSpec("message_group", "int"),
+))
+GROUP_LOG_FILE = FileSpec("group_log", GROUP_LOG, (
+    FieldSpec("group_id", "int"),
+    FieldSpec("user_id", "int"),
+    FieldSpec("user_id_from", "int"),
+    FieldSpec("event", max_bytes=20),
+    FieldSpec("event_datetime", "ts"),
+))
+MEMBERS_FILE = FileSpec("members", MEMBERS, (
+    FieldSpec("id", "int", required=True),
+    FieldSpec("age", "int"),
+    FieldSpec("gender", max_bytes=8, overflow="reject"),
+    FieldSpec("email", max_bytes=256, overflow="reject"),
+), sep=";", header=False)
+
+FILE_SPECS = {s.target: s for s in (USERS_FILE, GROUPS_FILE, DIALOGS_FILE, GROUP_LOG_FILE, MEMBERS_FILE)}
+STAGING_TARGETS = ("users", "groups", "dialogs", "group_log")

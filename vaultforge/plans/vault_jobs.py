@@ -9,6 +9,7 @@ Satellites are snapshots and are overwritten.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,7 @@ class Vault:
 
     def _append_batch(self, name: str, batch: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         """Write the batch, append it without business keys, return it read back."""
-        bname = f"_batch/{name}/{self.ctx.run_id}-{id(batch)}"
+        bname = f"_batch/{name}/{self.ctx.run_id}-{uuid.uuid4().hex[:12]}"
         self.store.overwrite(bname, batch)
         written = self.store.read(bname)
         self.store.append(name, with_load_date(written.drop(*keys)), PARTITION)
@@ -81,7 +82,7 @@ class Vault:
 
     def overwrite_satellite(self, name: str, rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         """Replace a satellite with a snapshot; return the snapshot with its keys."""
-        bname = f"_batch/{name}/{self.ctx.run_id}-{id(rows)}"
+        bname = f"_batch/{name}/{self.ctx.run_id}-{uuid.uuid4().hex[:12]}"
         self.store.overwrite(bname, rows)
         written = self.store.read(bname)
         self.store.overwrite(name, with_load_date(written.drop(*keys)), PARTITION)
