@@ -51,6 +51,12 @@ class TableStore:
         w.parquet(self.path(name))
         return int(obs.get.get("rows", 0))
 
+    def replace(self, name: str, df: DataFrame) -> int:
+        """Truncate and reload a table; return the rows loaded."""
+        obs = Observation(f"replace_{name}")
+        self.overwrite(name, df.observe(obs, F.count(F.lit(1)).alias("rows")))
+        return int(obs.get.get("rows", 0))
+
     def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace the table's contents.  ``df`` must not read the same table."""
         w = df.write.mode("overwrite")

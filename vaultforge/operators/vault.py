@@ -111,6 +111,7 @@ def link_pairs(
     source: DataFrame,
     spec: LinkSpec,
     hubs: Mapping[str, DataFrame],
+    small: Mapping[str, bool] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Distinct business-key pairs of a link, split into known and orphan pairs.
 
@@ -127,7 +128,11 @@ def link_pairs(
     flagged = pairs
     for ref in (a, b):
         keys = hubs[ref.hub.table].select(ref.hub.bk).withColumn(f"_in_{ref.hub.bk}", F.lit(True))
-        flagged = flagged.join(broadcast_if_small(keys, BROADCAST_ROWS), ref.hub.bk, "left")
+        if small is None:
+            keys = broadcast_if_small(keys, BROADCAST_ROWS)
+        elif small[ref.hub.table]:
+            keys = F.broadcast(keys)
+        flagged = flagged.join(keys, ref.hub.bk, "left")
     ka, kb = F.col(f"_in_{a.hub.bk}").isNotNull(), F.col(f"_in_{b.hub.bk}").isNotNull()
     known = flagged.where(ka & kb).select(a.hub.bk, b.hub.bk)
     missing = F.concat_ws(

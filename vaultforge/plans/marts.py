@@ -412,3 +412,44 @@ def sent_by_country_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def sent_by_demographics_job(spark: SparkSession, folder: str) -> DataFrame:
     return sent_by_demographics(Staging.read(spark, folder, with_members=True))
+
+
+def invite_edges(st: Staging) -> DataFrame:
+    """Adds between two different known users: (group_id, src = adder, dst = added)."""
+    adds = st.group_log.where(
+        (F.col("event") == "add") & F.col("user_id_from").isNotNull() & (F.col("user_id_from") != F.col("user_id"))
+    )
+    adds = adds.join(known_user_keys(st), "user_id", "left_semi")
+    return adds.select("group_id", F.col("user_id_from").alias("src"), F.col("user_id").alias("dst"))
+
+
+def invite_cascade_components(st: Staging) -> DataFrame:
+    """Users grouped into invitation cascades, across all groups."""
+    from vaultforge.operators.graph import connected_components
+
+    e = invite_edges(st).join(known_user_keys(st, "src"), "src", "left_semi").select("src", "dst").distinct()
+    comp = connected_components(e)
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return comp.join(sizes, "component").select(
+        F.col("node").alias("user_id"), F.col("component").alias("component_id"), "component_size"
+    )
+
+
+def invite_depth_from_admin(st: Staging) -> DataFrame:
+    """Invitation hops from each group's admin to the members the admin's invitations reached."""
+    from vaultforge.operators.graph import bfs_depths
+
+    edges = invite_edges(st).join(known_group_keys(st), "group_id", "left_semi")
+    admins = st.groups.where(F.col("admin_id").isNotNull()).select(
+        F.col("id").alias("group_id"), F.col("admin_id").alias("node")
+    ).join(known_user_keys(st, "node"), "node", "left_semi")
+    d = bfs_depths(edges, admins)
+    return d.select("group_id", F.col("node").alias("user_id"), F.col("depth").cast("int").alias("depth"))
+
+
+def invite_cascade_components_job(spark: SparkSession, folder: str) -> DataFrame:
+    return invite_cascade_components(Staging.read(spark, folder))
+
+
+def invite_depth_from_admin_job(spark: SparkSession, folder: str) -> DataFrame:
+    return invite_depth_from_admin(Staging.read(spark, folder))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vaultforge import model
 from vaultforge.context import DEFAULT_CONTEXT, RunContext, run_dir
 from vaultforge.functions import hash_key
+from vaultforge.operators.joins import BROADCAST_ROWS
 from vaultforge.operators.tables import TableStore, with_load_date
 from vaultforge.operators.vault import (
     HubSpec,
@@ -40,10 +41,12 @@ PARTITION = ("load_date",)
 class Vault:
     """The vault tables of one warehouse, stored under one folder."""
 
-    def __init__(self, spark: SparkSession, base: str, ctx: RunContext = DEFAULT_CONTEXT):
+    def __init__(self, spark: SparkSession, base: str, ctx: RunContext = DEFAULT_CONTEXT, keep_batches: bool = True):
         self.store = TableStore(spark, base)
         self.ctx = ctx
         self.spark = spark
+        self.keep_batches = keep_batches
+        self._lookups: dict[str, bool] = {}
 
     def table(self, name: str) -> DataFrame:
         df = self.store.read(name)
@@ -52,8 +55,24 @@ class Vault:
     def has(self, name: str) -> bool:
         return self.store.exists(name)
 
+    def hub_is_small(self, spec: HubSpec) -> bool:
+        """Whether a written hub is small enough to broadcast, counted once per link load."""
+        if spec.table not in self._lookups:
+            self._lookups[spec.table] = self.table(spec.table).count() <= BROADCAST_ROWS
+        return self._lookups[spec.table]
+
+    def forget_lookups(self) -> None:
+        self._lookups.clear()
+
     def _append_batch(self, name: str, batch: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-        """Write the batch, append it without business keys, return it read back."""
+        """Write the batch, append it without business keys, return it read back.
+
+        Without ``keep_batches`` the rows go straight into the table and the
+        table itself is returned.
+        """
+        if not self.keep_batches:
+            self.store.append(name, with_load_date(batch.drop(*keys)), PARTITION)
+            return self.table(name)
         bname = f"_batch/{name}/{self.ctx.run_id}-{uuid.uuid4().hex[:12]}"
         self.store.overwrite(bname, batch)
         written = self.store.read(bname)
@@ -69,7 +88,8 @@ class Vault:
     def load_link(self, source: DataFrame, spec: LinkSpec) -> tuple[DataFrame, DataFrame]:
         """Append the link pairs the table lacks; return them and the orphan pairs."""
         hubs = {r.hub.table: self.table(r.hub.table) for r in spec.refs}
-        known, orphan = link_pairs(source, spec, hubs)
+        small = {r.hub.table: self.hub_is_small(r.hub) for r in spec.refs}
+        known, orphan = link_pairs(source, spec, hubs, small)
         new = link_rows(known, spec, self.ctx)
         if self.has(spec.table):
             new = new.join(self.table(spec.table).select(spec.hk), spec.hk, "left_anti")
@@ -82,6 +102,9 @@ class Vault:
 
     def overwrite_satellite(self, name: str, rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         """Replace a satellite with a snapshot; return the snapshot with its keys."""
+        if not self.keep_batches:
+            self.store.overwrite(name, with_load_date(rows.drop(*keys)), PARTITION)
+            return self.table(name)
         bname = f"_batch/{name}/{self.ctx.run_id}-{uuid.uuid4().hex[:12]}"
         self.store.overwrite(bname, rows)
         written = self.store.read(bname)
@@ -89,8 +112,8 @@ class Vault:
         return written
 
 
-def new_vault(spark: SparkSession, name: str, ctx: RunContext = DEFAULT_CONTEXT) -> Vault:
-    return Vault(spark, run_dir(spark, name), ctx)
+def new_vault(spark: SparkSession, name: str, ctx: RunContext = DEFAULT_CONTEXT, keep_batches: bool = True) -> Vault:
+    return Vault(spark, run_dir(spark, name), ctx, keep_batches)
 
 
 def build_hubs(vault: Vault, st: Staging, hubs=model.HUBS) -> dict[str, DataFrame]:
@@ -263,7 +286,7 @@ sat_auth_history_distinct_job.__doc__ = "Rebuild the event satellite with exact
 def vault_build_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build all fourteen vault tables from staging; return their row counts."""
     st = Staging.read(spark, folder)
-    vault = new_vault(spark, "vault")
+    vault = new_vault(spark, "vault", keep_batches=False)
     build_vault(vault, st)
     return row_counts(vault)
 
