@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultforge.context import shared_dir
+
 MAX_ROUNDS = 10_000
 
 
@@ -22,6 +24,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     label.  The number of rounds grows with the logarithm of the component
     diameter rather than the diameter itself.  Returns ``node, component``.
     """
+    shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
@@ -48,6 +51,7 @@ def bfs_depths(edges: DataFrame, roots: DataFrame, key: str = "group_id") -> Dat
     roots are depth 0 and are not returned.  Each round joins the frontier
     to the edges and removes nodes already reached.
     """
+    shared_dir(edges.sparkSession)
     e = edges.select(key, "src", "dst").distinct().checkpoint()
     frontier = roots.select(key, "node").distinct()
     reached = frontier.withColumn("depth", F.lit(0)).checkpoint()

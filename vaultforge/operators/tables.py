@@ -1,16 +1,15 @@
 """Table writes: create, append, overwrite and read back Parquet tables.
 
-A ``TableStore`` is a folder of tables, one sub-folder each.  Appends report
-the rows they wrote through a Spark ``Observation``, so counting costs no
-extra pass over the data.  Vault tables are partitioned by the date of
-``load_dt``, as the warehouse layout asks.
+A ``TableStore`` is a folder of tables, one sub-folder each.  Row counts of
+written tables come from the Parquet footers when read back.  Vault tables
+are partitioned by the date of ``load_dt``, as the warehouse layout asks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,21 +40,17 @@ class TableStore:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
 
-    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Append rows and return how many were written."""
-        obs = Observation(f"append_{name}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        w = observed.write.mode("append")
+    def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Append rows to the table."""
+        w = df.write.mode("append")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
-        return int(obs.get.get("rows", 0))
 
     def replace(self, name: str, df: DataFrame) -> int:
-        """Truncate and reload a table; return the rows loaded."""
-        obs = Observation(f"replace_{name}")
-        self.overwrite(name, df.observe(obs, F.count(F.lit(1)).alias("rows")))
-        return int(obs.get.get("rows", 0))
+        """Truncate and reload a table; return the rows loaded, counted from the files."""
+        self.overwrite(name, df)
+        return self.read(name).count()
 
     def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace the table's contents.  ``df`` must not read the same table."""

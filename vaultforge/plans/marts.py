@@ -51,6 +51,19 @@ def joiner_counts(st: Staging) -> DataFrame:
     return adds.groupBy("group_id").agg(F.count(F.lit(1)).alias("cnt_added_users"))
 
 
+def settle(top: DataFrame) -> DataFrame:
+    """Compute a limited result once and keep it as a small local frame.
+
+    Only frames bounded by a ``limit`` (the ten oldest groups) go through
+    here, so the rows passing the driver are bounded too.
+    """
+    return top.sparkSession.createDataFrame(top.collect(), top.schema)
+
+
+def ids_of(top: DataFrame) -> list:
+    return [r["group_id"] for r in top.select("group_id").collect()]
+
+
 def oldest_groups(st: Staging, candidates: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` candidate groups registered first (NULL last, ties by id)."""
     groups = st.groups.select(F.col("id").alias("group_id"), "registration_dt")
@@ -58,17 +71,18 @@ def oldest_groups(st: Staging, candidates: DataFrame, k: int = TOP_K) -> DataFra
     return ranked.orderBy(F.col("registration_dt").asc_nulls_last(), F.col("group_id")).limit(k)
 
 
-def writer_counts(st: Staging, groups: DataFrame | None = None) -> DataFrame:
+def writer_counts(st: Staging, group_ids: list | None = None) -> DataFrame:
     """Per group with a message: distinct senders that are known users.
 
-    Only dialogs rows with a message id count.  ``groups`` (small, e.g. the
-    ten oldest) restricts the messages before any shuffle.  A group whose
-    messages all have unknown senders gets 0.
+    Only dialogs rows with a message id count.  ``group_ids`` (a short
+    list, e.g. the ten oldest groups) becomes an ``IN`` filter that Parquet
+    applies in the scan.  A group whose messages all have unknown senders
+    gets 0.
     """
     msgs = st.dialogs.where(F.col("message_id").isNotNull() & F.col("message_group").isNotNull())
+    if group_ids is not None:
+        msgs = msgs.where(F.col("message_group").isin(*group_ids))
     msgs = msgs.select(F.col("message_group").alias("group_id"), F.col("message_from").alias("user_id"))
-    if groups is not None:
-        msgs = msgs.join(F.broadcast(groups.select("group_id")), "group_id", "left_semi")
     pairs = msgs.distinct()
     users = known_user_keys(st).withColumn("_known", F.lit(True))
     flagged = pairs.join(users, "user_id", "left")
@@ -110,8 +124,8 @@ def group_conversion(st: Staging, k: int = TOP_K) -> DataFrame:
     The ten groups are picked first, so the message side only reads their
     messages.
     """
-    top = oldest_groups(st, joiner_counts(st), k)
-    writers = writer_counts(st, top)
+    top = settle(oldest_groups(st, joiner_counts(st), k))
+    writers = writer_counts(st, ids_of(top))
     out = _conversion(top.join(writers, "group_id", "left"))
     return out.select(
         hash_key("group_id").alias("hk_group_id"),
@@ -192,15 +206,16 @@ def group_conversion_approx(st: Staging, k: int = TOP_K) -> DataFrame:
     shuffle, so a hot group costs one sketch instead of one task's worth of
     user ids.
     """
-    top = _oldest_with_adds(st, k)
-    adds = known_events(st, ("add",)).join(F.broadcast(top.select("group_id")), "group_id", "left_semi")
+    top = settle(_oldest_with_adds(st, k))
+    ids = ids_of(top)
+    adds = known_events(st, ("add",)).where(F.col("group_id").isin(*ids))
     joiners = adds.groupBy("group_id").agg(
         F.approx_count_distinct("user_id", APPROX_RSD).cast("double").alias("approx_added_users")
     )
     msgs = st.dialogs.where(F.col("message_id").isNotNull()).select(
         F.col("message_group").alias("group_id"), F.col("message_from").alias("user_id")
     )
-    msgs = msgs.join(F.broadcast(top.select("group_id")), "group_id", "left_semi")
+    msgs = msgs.where(F.col("group_id").isin(*ids))
     users = known_user_keys(st).withColumn("_known", F.lit(True))
     flagged = msgs.join(users, "user_id", "left")
     writers = flagged.groupBy("group_id").agg(
@@ -453,3 +468,38 @@ def invite_cascade_components_job(spark: SparkSession, folder: str) -> DataFrame
 
 def invite_depth_from_admin_job(spark: SparkSession, folder: str) -> DataFrame:
     return invite_depth_from_admin(Staging.read(spark, folder))
+
+
+# Windows, in days after joining, for counting early leavers.
+RETENTION_WINDOWS = (30, 90, 365)
+
+
+def group_retention(st: Staging, windows: tuple[int, ...] = RETENTION_WINDOWS) -> DataFrame:
+    """How many of a group's joiners left again within each window after joining.
+
+    A joiner is a known user with an add in a known group; the join time is
+    the user's first add there, and a leave counts when it is the user's
+    first leave at or after that time.  Pairs are aggregated before the join
+    of adds and leaves, so a hot group costs one row per member.
+    """
+    adds = known_events(st, ("add",)).where(F.col("event_datetime").isNotNull())
+    first_add = adds.groupBy("group_id", "user_id").agg(F.min("event_datetime").alias("joined_at"))
+    leaves = known_events(st, ("leave",)).where(F.col("event_datetime").isNotNull())
+    leaves = leaves.select("group_id", "user_id", F.col("event_datetime").alias("left_at"))
+    after = first_add.join(leaves, ["group_id", "user_id"]).where(F.col("left_at") >= F.col("joined_at"))
+    first_leave = after.groupBy("group_id", "user_id", "joined_at").agg(F.min("left_at").alias("left_at"))
+    stay = F.col("left_at") - F.col("joined_at")
+    per_group = first_add.join(first_leave, ["group_id", "user_id", "joined_at"], "left").groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("joiners"),
+        *[F.count_if(stay <= F.make_dt_interval(F.lit(d))).alias(f"left_within_{d}d") for d in windows],
+    )
+    return per_group.select(
+        hash_key("group_id").alias("hk_group_id"),
+        "group_id",
+        "joiners",
+        *[F.col(f"left_within_{d}d") for d in windows],
+    )
+
+
+def group_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    return group_retention(Staging.read(spark, folder))

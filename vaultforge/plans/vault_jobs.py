@@ -61,9 +61,6 @@ class Vault:
             self._lookups[spec.table] = self.table(spec.table).count() <= BROADCAST_ROWS
         return self._lookups[spec.table]
 
-    def forget_lookups(self) -> None:
-        self._lookups.clear()
-
     def _append_batch(self, name: str, batch: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         """Write the batch, append it without business keys, return it read back.
 
@@ -83,6 +80,7 @@ class Vault:
         """Append the hub keys the table lacks; return them."""
         existing = self.table(spec.table) if self.has(spec.table) else None
         new = load_hub(source, spec, self.ctx, existing)
+        self._lookups.pop(spec.table, None)
         return self._append_batch(spec.table, new, ())
 
     def load_link(self, source: DataFrame, spec: LinkSpec) -> tuple[DataFrame, DataFrame]:
@@ -90,6 +88,15 @@ class Vault:
         hubs = {r.hub.table: self.table(r.hub.table) for r in spec.refs}
         small = {r.hub.table: self.hub_is_small(r.hub) for r in spec.refs}
         known, orphan = link_pairs(source, spec, hubs, small)
+        # The pair lookups run once: known and orphan pairs are written
+        # together and read back by the link rows, the orphan table and the
+        # event satellite.
+        pairs = known.withColumn("missing", F.lit(None).cast("string")).unionByName(orphan)
+        self.store.overwrite(f"_pairs/{spec.table}", pairs)
+        pairs = self.store.read(f"_pairs/{spec.table}")
+        a, b = spec.refs
+        known = pairs.where(F.col("missing").isNull()).select(a.hub.bk, b.hub.bk)
+        orphan = pairs.where(F.col("missing").isNotNull())
         new = link_rows(known, spec, self.ctx)
         if self.has(spec.table):
             new = new.join(self.table(spec.table).select(spec.hk), spec.hk, "left_anti")
@@ -145,8 +152,12 @@ def sat_admins_rows(vault: Vault) -> DataFrame:
 def auth_history_rows(vault: Vault, st: Staging, distinct: bool = False) -> DataFrame:
     """Event satellite rows: each logged event on a known user-group pair."""
     spec = model.L_USER_GROUP_ACTIVITY
-    hubs = {r.hub.table: vault.table(r.hub.table) for r in spec.refs}
-    known, _ = link_pairs(st.group_log, spec, hubs)
+    if vault.has(f"_pairs/{spec.table}"):
+        pairs = vault.store.read(f"_pairs/{spec.table}")
+        known = pairs.where(F.col("missing").isNull()).select("user_id", "group_id")
+    else:
+        hubs = {r.hub.table: vault.table(r.hub.table) for r in spec.refs}
+        known, _ = link_pairs(st.group_log, spec, hubs)
     return load_event_satellite(st.group_log, known, spec, vault.ctx, distinct=distinct)
 
 

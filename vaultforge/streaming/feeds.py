@@ -193,6 +193,7 @@ def start_landing_staging(
     def batch(df: DataFrame, batch_id: int) -> None:
         fresh = first_deliveries(df, tables, batch_id)
         present = {r["target"] for r in fresh.select("target").distinct().collect()}
+        set_aside = []
         for spec in model.FILE_SPECS.values():
             if spec.target not in present:
                 continue
@@ -200,7 +201,12 @@ def start_landing_staging(
             tables.store.overwrite(f"_parsed/{spec.target}", p.withColumn(BATCH, F.lit(batch_id)))
             back = tables.store.read(f"_parsed/{spec.target}").drop(BATCH)
             tables.write(spec.table, good_rows(back, spec), batch_id)
-            tables.write("load_rejects", rejects(back), batch_id)
+            set_aside.append(rejects(back))
+        if set_aside:
+            out = set_aside[0]
+            for r in set_aside[1:]:
+                out = out.unionByName(r)
+            tables.write("load_rejects", out, batch_id)
 
     return _start(landing_stream(spark, feed_dir, files_per_batch), batch, checkpoint, trigger)
 
