@@ -41,11 +41,15 @@ PARTITION = ("load_date",)
 class Vault:
     """The vault tables of one warehouse, stored under one folder."""
 
-    def __init__(self, spark: SparkSession, base: str, ctx: RunContext = DEFAULT_CONTEXT, keep_batches: bool = True):
+    def __init__(
+        self, spark: SparkSession, base: str, ctx: RunContext = DEFAULT_CONTEXT,
+        keep_batches: bool = True, keep_pairs: bool = False,
+    ):
         self.store = TableStore(spark, base)
         self.ctx = ctx
         self.spark = spark
         self.keep_batches = keep_batches
+        self.keep_pairs = keep_pairs
         self._lookups: dict[str, bool] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -88,15 +92,16 @@ class Vault:
         hubs = {r.hub.table: self.table(r.hub.table) for r in spec.refs}
         small = {r.hub.table: self.hub_is_small(r.hub) for r in spec.refs}
         known, orphan = link_pairs(source, spec, hubs, small)
-        # The pair lookups run once: known and orphan pairs are written
-        # together and read back by the link rows, the orphan table and the
-        # event satellite.
-        pairs = known.withColumn("missing", F.lit(None).cast("string")).unionByName(orphan)
-        self.store.overwrite(f"_pairs/{spec.table}", pairs)
-        pairs = self.store.read(f"_pairs/{spec.table}")
-        a, b = spec.refs
-        known = pairs.where(F.col("missing").isNull()).select(a.hub.bk, b.hub.bk)
-        orphan = pairs.where(F.col("missing").isNotNull())
+        if self.keep_pairs:
+            # The pair lookups run once: known and orphan pairs are written
+            # together and read back by the link rows, the orphan table and
+            # the event satellite.
+            pairs = known.withColumn("missing", F.lit(None).cast("string")).unionByName(orphan)
+            self.store.overwrite(f"_pairs/{spec.table}", pairs)
+            pairs = self.store.read(f"_pairs/{spec.table}")
+            a, b = spec.refs
+            known = pairs.where(F.col("missing").isNull()).select(a.hub.bk, b.hub.bk)
+            orphan = pairs.where(F.col("missing").isNotNull())
         new = link_rows(known, spec, self.ctx)
         if self.has(spec.table):
             new = new.join(self.table(spec.table).select(spec.hk), spec.hk, "left_anti")
@@ -119,8 +124,11 @@ class Vault:
         return written
 
 
-def new_vault(spark: SparkSession, name: str, ctx: RunContext = DEFAULT_CONTEXT, keep_batches: bool = True) -> Vault:
-    return Vault(spark, run_dir(spark, name), ctx, keep_batches)
+def new_vault(
+    spark: SparkSession, name: str, ctx: RunContext = DEFAULT_CONTEXT,
+    keep_batches: bool = True, keep_pairs: bool = False,
+) -> Vault:
+    return Vault(spark, run_dir(spark, name), ctx, keep_batches, keep_pairs)
 
 
 def build_hubs(vault: Vault, st: Staging, hubs=model.HUBS) -> dict[str, DataFrame]:
@@ -297,7 +305,7 @@ sat_auth_history_distinct_job.__doc__ = "Rebuild the event satellite with exact
 def vault_build_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build all fourteen vault tables from staging; return their row counts."""
     st = Staging.read(spark, folder)
-    vault = new_vault(spark, "vault", keep_batches=False)
+    vault = new_vault(spark, "vault", keep_batches=False, keep_pairs=True)
     build_vault(vault, st)
     return row_counts(vault)
 
