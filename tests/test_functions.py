@@ -41,7 +41,7 @@ def test_shift_months_clamps_and_keeps_time(spark):
     assert got == [dt.datetime(2022, 2, 28, 10, 11, 12), dt.datetime(2020, 10, 29, 1, 2, 3)]
 
 
-def test_exact_ratio_matches_published_rounding(spark):
+def test_exact_ratio_rounds_half_up_once(spark):
     pairs = [(1925, 4311, "0.446532127116678265"), (646, 1914, "0.337513061650992685"), (880, 2505, "0.351297405189620758")]
     df = spark.createDataFrame([(w, j) for w, j, _ in pairs], "w bigint, j bigint")
     got = [r["r"] for r in df.select(exact_ratio("w", "j").alias("r")).collect()]
