@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultforge.llm import packing, token_files
+from vaultforge.llm import ngram_join, packing, token_files
 
 
 def tokenizer_file(name: str) -> str:
@@ -20,3 +20,7 @@ def token_files_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_job(spark: SparkSession, folder: str) -> DataFrame:
     return packing.packed_documents(spark, folder, tokenizer_file("word_bpe_49k.json"))
+
+
+def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    return ngram_join.documents_near_duplicates(spark, folder)
