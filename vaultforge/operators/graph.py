@@ -13,34 +13,29 @@ from pyspark.sql import functions as F
 
 from vaultforge.context import shared_dir
 
-MAX_ROUNDS = 10_000
-
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     Min-label propagation with pointer jumping: each round a node takes the
     smallest label among itself and its neighbours, then the label of its
-    label.  The number of rounds grows with the logarithm of the component
-    diameter rather than the diameter itself.  Returns ``node, component``.
+    label, until a round changes nothing.  The number of rounds grows with
+    the logarithm of the component diameter rather than the diameter itself.
+    Returns ``node, component``.
     """
     shared_dir(edges.sparkSession)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
     both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        lookup = spread.toDF("target", "label2")
-        jump = spread.join(lookup, spread["label"] == lookup["target"], "left")
-        new = jump.select(
-            spread["node"], F.least(spread["label"], F.coalesce(lookup["label2"], spread["label"])).alias("label")
-        ).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    return labels.withColumnRenamed("label", "component")
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("label")).checkpoint()
+    while True:
+        offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label", F.lit(None).cast("long").alias("own"))
+        own = labels.select("node", "label", F.col("label").alias("own"))
+        near = own.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"), F.max("own").alias("own")).checkpoint()
+        target = near.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        new = near.join(target, "label").select("node", F.col("next").alias("label"), (F.col("next") < F.col("own")).alias("moved")).checkpoint()
+        if new.where("moved").isEmpty():
+            return new.select("node", F.col("label").alias("component"))
+        labels = new.select("node", "label")
 
 
 def bfs_depths(edges: DataFrame, roots: DataFrame, key: str = "group_id") -> DataFrame:
@@ -56,7 +51,7 @@ def bfs_depths(edges: DataFrame, roots: DataFrame, key: str = "group_id") -> Dat
     frontier = roots.select(key, "node").distinct()
     reached = frontier.withColumn("depth", F.lit(0)).checkpoint()
     depth = 0
-    for _ in range(MAX_ROUNDS):
+    while True:
         depth += 1
         step = frontier.join(e.withColumnRenamed("src", "node"), [key, "node"]).select(key, F.col("dst").alias("node"))
         new = step.distinct().join(reached.select(key, "node"), [key, "node"], "left_anti").checkpoint()
