@@ -11,8 +11,11 @@ prefix is its own has no partner and leaves:
    different components;
 3. over the few that passed both, ordered by how many documents have a token.
 
-Only pairs that share a prefix token under the last order are compared, with
-their whole sets.  Nothing is sampled: the filters lose no pair.
+Under the last order, each prefix token first pairs one set with the others
+that have it, and the links found merge components, in two turns.  Then all
+pairs of different components that still share a prefix token are compared.
+So a large group of near copies never becomes all its pairs, and nothing is
+sampled: the filters lose no link between components.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ LOOK = 0.3
 FIRST_ORDER, SECOND_ORDER = 0x51ED270B, 0x2545F491
 #: Orders whose first token brings near copies together.
 STAR_ORDERS = tuple(range(1, 9))
+#: Turns of merging before the full comparison, which finds whatever they leave.
+TURNS = 2
 
 
 def shingle_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -150,15 +155,26 @@ def second_order(sets: DataFrame, percent: int) -> DataFrame:
     return sets.withColumn("seen", seen).join(shared, "set_id", "left").where(own < prefix_length(F.col("size"), percent)).drop("seen", "shared")
 
 
-def third_order_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs from different components that share a prefix token with the rarest tokens first.
+def third_order(sets: DataFrame, percent: int) -> DataFrame:
+    """Prefix tokens, with their place in the set, that other components have; the rarest tokens come first."""
+    one = Window.partitionBy("set_id")
+    placed = shared_tokens(sets, 1).withColumn("place", F.col("size") - F.count("*").over(one) + F.row_number().over(one.orderBy("holders", "token")) - 1)
+    return placed.where(F.col("place") < prefix_length(F.col("size"), percent)).select("token", "set_id", "component", "size", "place")
+
+
+def leader_pairs(prefix: DataFrame, turn: int) -> DataFrame:
+    """For each prefix token one set, drawn by a hash, paired with those of other components."""
+    drawn = F.xxhash64("set_id", "token", F.lit(turn))
+    leaders = prefix.groupBy("token").agg(F.min(F.struct(drawn, F.col("set_id").alias("b"), F.col("component").alias("other"))).alias("leader"))
+    return prefix.join(leaders.select("token", "leader.b", "leader.other"), "token").where("component != other").select(F.col("set_id").alias("a"), "b").distinct()
+
+
+def all_pairs(prefix: DataFrame, percent: int) -> DataFrame:
+    """Every pair from different components that shares a prefix token.
 
     A token's place in both sets bounds what they can share from there on;
     the smaller set must meet that bound against a set of its own size.
     """
-    one = Window.partitionBy("set_id")
-    placed = shared_tokens(sets, 1).withColumn("place", F.col("size") - F.count("*").over(one) + F.row_number().over(one.orderBy("holders", "token")) - 1)
-    prefix = placed.where(F.col("place") < prefix_length(F.col("size"), percent)).select("token", "set_id", "component", "size", "place")
     small = prefix.where((F.col("size") - F.col("place")) * (100 + percent) >= 2 * percent * F.col("size"))
     large, small = (x.toDF("token", *(f"{c}_{k}" for c in ("id", "component", "size", "place"))) for x, k in ((prefix, "a"), (small, "b")))
     common = F.least(F.expr("size_a - place_a"), F.expr("size_b - place_b"))
@@ -191,10 +207,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     sets = stored("sets", whole_sets(docs, stored("left", left.select("doc_id", "set_id")), n))
 
     links = stored("star_links", verified(star_pairs(sets), sets, percent))
-    merged = stored("merged", with_component(sets.drop("firsts"), connected_components(links, "a", "b")))
+    merged = with_component(sets.drop("firsts"), connected_components(links, "a", "b"))
     rest = stored("rest", second_order(merged, percent))
-    more = stored("pairs", third_order_pairs(rest, percent))
-    links = links.unionByName(verified(more, rest, percent))
+    prefix = stored("prefix", third_order(rest, percent))
+    for turn in range(TURNS):
+        links = links.unionByName(stored(f"links_{turn}", verified(leader_pairs(prefix, turn), rest, percent)))
+        prefix = with_component(prefix.drop("component"), connected_components(links, "a", "b"))
+    links = links.unionByName(verified(all_pairs(prefix, percent), rest, percent))
 
     components = with_component(classes.select("set_id", "doc_id"), connected_components(links, "a", "b"))
     smallest = components.groupBy("component").agg(F.min("doc_id").alias("component_id"))
