@@ -176,10 +176,10 @@ def all_pairs(prefix: DataFrame, percent: int) -> DataFrame:
     the smaller set must meet that bound against a set of its own size.
     """
     small = prefix.where((F.col("size") - F.col("place")) * (100 + percent) >= 2 * percent * F.col("size"))
-    large, small = (x.toDF("token", *(f"{c}_{k}" for c in ("id", "component", "size", "place"))) for x, k in ((prefix, "a"), (small, "b")))
+    large, small = (x.select("token", *(F.col(c).alias(f"{c}_{k}") for c in ("set_id", "component", "size", "place"))) for x, k in ((prefix, "a"), (small, "b")))
     common = F.least(F.expr("size_a - place_a"), F.expr("size_b - place_b"))
     near = (F.col("size_b") <= F.col("size_a")) & (common * (100 + percent) >= percent * (F.col("size_a") + F.col("size_b")))
-    return large.join(small, "token").where(near & F.expr("component_a != component_b")).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+    return large.join(small, "token").where(near & F.expr("component_a != component_b")).select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
