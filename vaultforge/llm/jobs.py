@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultforge.llm import ngram_join, packing, token_files
+from vaultforge.llm import ngram_join, packing, rule_quality, token_files, toxicity
 
 
 def tokenizer_file(name: str) -> str:
@@ -24,3 +24,11 @@ def packing_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.documents_near_duplicates(spark, folder)
+
+
+def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
+    return toxicity.documents_toxicity(spark, folder)
+
+
+def quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    return rule_quality.documents_quality(spark, folder)
