@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultforge.llm import ngram_join, packing, rule_quality, token_files, toxicity
+from vaultforge.llm import merge_dropout, ngram_join, packing, piece_counts, repetition, rule_quality, token_files, toxicity
 
 
 def tokenizer_file(name: str) -> str:
@@ -32,3 +32,15 @@ def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     return rule_quality.documents_quality(spark, folder)
+
+
+def repetition_job(spark: SparkSession, folder: str) -> DataFrame:
+    return repetition.documents_repetition(spark, folder)
+
+
+def piece_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    return piece_counts.documents_piece_counts(spark, folder, tokenizer_file("piece_bpe_32k.model"))
+
+
+def merge_dropout_job(spark: SparkSession, folder: str) -> DataFrame:
+    return merge_dropout.documents_pieces(spark, folder, tokenizer_file("piece_bpe_32k.model"))

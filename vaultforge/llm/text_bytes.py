@@ -80,11 +80,13 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets)
 
 
-def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pieces that cover the texts: a word with the white space before it, or the marks after it."""
+def chunks(data: np.ndarray, offsets: np.ndarray, marks: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces that cover the texts: a word with the white space before it, and the ``marks`` after it apart."""
     space = IS_SPACE[data]
     opens = np.zeros(len(data), bool)
-    opens[1:] = (space[1:] & ~space[:-1]) | (IS_MARK[data[1:]] & IS_ALNUM[data[:-1]])
+    opens[1:] = space[1:] & ~space[:-1]
+    if marks:
+        opens[1:] |= IS_MARK[data[1:]] & IS_ALNUM[data[:-1]]
     opens[offsets[offsets < len(data)]] = True
     starts = np.flatnonzero(opens)
     return starts, np.append(starts[1:], len(data)), np.searchsorted(starts, offsets)
