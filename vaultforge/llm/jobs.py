@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultforge.llm import merge_dropout, ngram_join, packing, piece_counts, repetition, rule_quality, token_files, toxicity
+from vaultforge.llm import embedding_copies, merge_dropout, ngram_join, packing, piece_counts, repetition, rule_quality, token_files, toxicity
 
 
 def tokenizer_file(name: str) -> str:
@@ -44,3 +44,7 @@ def piece_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_dropout_job(spark: SparkSession, folder: str) -> DataFrame:
     return merge_dropout.documents_pieces(spark, folder, tokenizer_file("piece_bpe_32k.model"))
+
+
+def embedding_copies_job(spark: SparkSession, folder: str) -> DataFrame:
+    return embedding_copies.all_embedding_copies(spark, folder)
