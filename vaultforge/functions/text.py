@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 BOOL_TRUE = ("true", "t", "1", "yes", "y")
 BOOL_FALSE = ("false", "f", "0", "no", "n")
 
-INT_PATTERN = r"^-?[0-9]+$"
-TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+INT_PATTERN = r"^-?[0-9]+\z"
+TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _c(c: Column | str) -> Column:

@@ -64,7 +64,7 @@ def rules_of(trees: str, names: list[str]) -> list[Rule]:
     return list(rules)
 
 
-def fit_rules(texts: DataFrame, trees: int = 20, depth: int = 3, penalty: float = 0.001) -> RuleModel:
+def fit_rules(texts: DataFrame, trees: int = 8, depth: int = 3, penalty: float = 0.001) -> RuleModel:
     """Learn from ``text, label``; without both labels every text scores the share of label 1, or 0.5."""
     spark = texts.sparkSession
     path = run_dir(spark, "quality-statistics")

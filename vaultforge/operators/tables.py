@@ -19,6 +19,9 @@ LOAD_DATE = "load_date"
 class TableStore:
     """Parquet tables under one base folder (a layer such as staging or dwh)."""
 
+    #: Schemas of the partitioned tables written so far, by path: an empty one has no file that holds its schema.
+    schemas: dict[str, StructType] = {}
+
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
@@ -38,6 +41,7 @@ class TableStore:
         w = empty.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
+            self.schemas[self.path(name)] = schema
         w.parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -45,6 +49,7 @@ class TableStore:
         w = df.write.mode("append")
         if partition_by:
             w = w.partitionBy(*partition_by)
+            self.schemas[self.path(name)] = df.schema
         w.parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame) -> int:
@@ -57,10 +62,13 @@ class TableStore:
         w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
+            self.schemas[self.path(name)] = df.schema
         w.parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        known = self.schemas.get(self.path(name))
+        reader = self.spark.read.schema(known) if known else self.spark.read
+        return reader.parquet(self.path(name))
 
 
 def with_load_date(df: DataFrame) -> DataFrame:

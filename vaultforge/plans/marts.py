@@ -363,14 +363,13 @@ def sent_by_demographics(st: Staging, ctx: RunContext = DEFAULT_CONTEXT, years:
     """Messages sent since midnight ``years`` years before the clock, by gender and age.
 
     Messages are counted per sender before the join with members, so the
-    join sees one row per sender however many messages a bot sends.
+    join sees one row per sender however many messages a bot sends.  A message
+    without an id adds its sender's pair but counts as none.
     """
     day = dt.datetime.combine(ctx.as_of.date(), dt.time())
     since = minus_years(day, years)
-    recent = st.dialogs.where(
-        (F.col("message_ts") >= F.lit(since).cast("timestamp_ntz")) & F.col("message_id").isNotNull()
-    )
-    per_sender = recent.groupBy(F.col("message_from").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    recent = st.dialogs.where(F.col("message_ts") >= F.lit(since).cast("timestamp_ntz"))
+    per_sender = recent.groupBy(F.col("message_from").alias("id")).agg(F.count("message_id").alias("n"))
     joined = st.members.select("id", "gender", "age").join(per_sender, "id")
     return joined.groupBy("gender", "age").agg(F.sum("n").cast("bigint").alias("sent"))
 
@@ -479,17 +478,18 @@ def group_retention(st: Staging, windows: tuple[int, ...] = RETENTION_WINDOWS) -
 
     A joiner is a known user with an add in a known group; the join time is
     the user's first add there, and a leave counts when it is the user's
-    first leave at or after that time.  Pairs are aggregated before the join
+    first leave at or after that time; without a known join time the user counts
+    as a joiner who did not leave.  Pairs are aggregated before the join
     of adds and leaves, so a hot group costs one row per member.
     """
-    adds = known_events(st, ("add",)).where(F.col("event_datetime").isNotNull())
+    adds = known_events(st, ("add",))
     first_add = adds.groupBy("group_id", "user_id").agg(F.min("event_datetime").alias("joined_at"))
     leaves = known_events(st, ("leave",)).where(F.col("event_datetime").isNotNull())
     leaves = leaves.select("group_id", "user_id", F.col("event_datetime").alias("left_at"))
     after = first_add.join(leaves, ["group_id", "user_id"]).where(F.col("left_at") >= F.col("joined_at"))
-    first_leave = after.groupBy("group_id", "user_id", "joined_at").agg(F.min("left_at").alias("left_at"))
+    first_leave = after.groupBy("group_id", "user_id").agg(F.min("left_at").alias("left_at"))
     stay = F.col("left_at") - F.col("joined_at")
-    per_group = first_add.join(first_leave, ["group_id", "user_id", "joined_at"], "left").groupBy("group_id").agg(
+    per_group = first_add.join(first_leave, ["group_id", "user_id"], "left").groupBy("group_id").agg(
         F.count(F.lit(1)).alias("joiners"),
         *[F.count_if(stay <= F.make_dt_interval(F.lit(d))).alias(f"left_within_{d}d") for d in windows],
     )

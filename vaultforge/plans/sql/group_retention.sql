@@ -2,7 +2,7 @@
 WITH users AS (SELECT DISTINCT id FROM chat_users WHERE id IS NOT NULL),
 ev AS (
     SELECT * FROM group_log
-    WHERE user_id IN (SELECT id FROM users) AND group_id IN (SELECT id FROM chat_groups) AND event_datetime IS NOT NULL
+    WHERE user_id IN (SELECT id FROM users) AND group_id IN (SELECT id FROM chat_groups)
 ),
 fa AS (SELECT group_id, user_id, min(event_datetime) AS joined_at FROM ev WHERE event = 'add' GROUP BY 1, 2),
 fl AS (

@@ -40,7 +40,7 @@ def read_deliveries(spark: SparkSession, paths: Sequence[str], target: str, deli
     ``target`` names the staging table the files feed; ``delivered_at``
     defaults to each file's modification time.
     """
-    raw = spark.read.option("wholetext", True).text(list(paths))
+    raw = spark.read.text(list(paths), wholetext=True)
     meta = raw.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.lit(target).alias("target"),
@@ -53,15 +53,9 @@ def read_deliveries(spark: SparkSession, paths: Sequence[str], target: str, deli
 
 
 def field_pattern(sep: str) -> str:
-    """One field: a quoted run (with doubled quotes) or an unquoted run."""
+    """One field: anything up to the next separator outside double quotes; a last open quote runs to the end."""
     s = "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep
-    return f'("[^"]*+(?:""[^"]*+)*+"|[^{s}"\\r\\n]*+)'
-
-
-def record_pattern(sep: str) -> str:
-    s = "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep
-    f = field_pattern(sep)
-    return f"^{f}(?:{s}{f})*+$"
+    return f'((?:"[^"]*+(?:"|\\z)|[^{s}"])*+)'
 
 
 def extract_fields(raw: Column, sep: str) -> Column:
@@ -140,9 +134,9 @@ class FileSpec:
         return [f.name for f in self.fields]
 
 
-def _rules(spec: FileSpec, v: list[Column], n: Column, well_formed: Column) -> Column:
+def _rules(spec: FileSpec, v: list[Column], n: Column) -> Column:
     """The reason of the first failed rule, NULL when the record is good."""
-    reason = F.when(~well_formed, F.lit("malformed quoting")).when(
+    reason = F.when(
         n != len(spec.fields), F.concat(F.lit("expected "), F.lit(str(len(spec.fields))), F.lit(" fields, got "), n.cast("string"))
     )
     for f, c in zip(spec.fields, v):
@@ -181,15 +175,15 @@ def parse_records(records: DataFrame, spec: FileSpec) -> DataFrame:
     """
     data = records.where(~F.col("is_header"))
     fields = extract_fields(F.col("raw"), spec.sep)
-    data = data.withColumn("_f", fields).withColumn("_ok", F.col("raw").rlike(record_pattern(spec.sep)))
+    data = data.withColumn("_f", fields)
     vals = []
     for i, f in enumerate(spec.fields):
         c = F.get(F.col("_f"), i)
-        unq = F.when(c.startswith('"'), F.regexp_replace(F.substring(c, F.lit(2), F.length(c) - 2), '""', '"')).otherwise(c)
-        vals.append(F.when(F.length(c) > 0, unq).alias(f"_v{i}"))
+        unq = F.when(c.rlike(r'(?s)\A"(?:[^"]|"")*"\z'), F.regexp_replace(F.substring(c, F.lit(2), F.length(c) - 2), '""', '"')).otherwise(c)
+        vals.append(F.nullif(unq, F.lit("")).alias(f"_v{i}"))
     data = data.select("*", *vals)
     v = [F.col(f"_v{i}") for i in range(len(spec.fields))]
-    reason = _rules(spec, v, F.size("_f"), F.col("_ok"))
+    reason = _rules(spec, v, F.size("_f"))
     typed = [_typed(f, c) for f, c in zip(spec.fields, v)]
     return data.select(
         "delivery_id", "file_name", "target", "delivered_at", "record_no", "raw",
