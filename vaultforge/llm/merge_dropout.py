@@ -49,21 +49,24 @@ class MergeEncoder:
         self.lengths = np.array([len(x) for x in spelled])
         self.starts, self.spelled = np.cumsum(self.lengths) - self.lengths, np.frombuffer(b"".join(spelled), np.uint8)
         self.limit, self.key = int(rate * 2**32), key
-        self.cache = ChunkCache(self.encode_chunks)
+        self.cache = ChunkCache(self.encode_chunks, slots=1 << 20)
 
-    def skips(self, word: bytes, place: int, piece: str) -> bool:
-        return self.limit > 0 and zlib.crc32(piece.encode(), zlib.crc32(word, self.key * 0x9E3779B1 + place & 0xFFFFFFFF)) * 0x9E3779B1 % 2**32 < self.limit
+    def skips(self, word: int, place: int, piece: str) -> bool:
+        """Whether the keyed hash skips a merge; ``word`` is the hash of its chunk."""
+        mixed = (word ^ (self.ids[piece] * 0x9E3779B1 + place * 0x85EBCA77)) * 0xC2B2AE3D & 0xFFFFFFFFFF
+        return (mixed >> 8) < self.limit
 
     def encode_chunk(self, raw: bytes) -> list[int]:
         """Merge neighbours while a piece spells them both: highest score first, then leftmost."""
         symbols = [SPACE if c == " " else "\0" + c if c == SPACE else c for c in raw.decode()]
         after, before = [*range(1, len(symbols)), -1], list(range(-1, len(symbols) - 1))
         agenda: list[tuple[float, int, str]] = []
+        word = zlib.crc32(raw, self.key)
 
         def offer(left: int) -> None:
             if left >= 0 and after[left] >= 0:
                 piece = symbols[left] + symbols[after[left]]
-                if piece in self.scores and not self.skips(raw, left, piece):
+                if piece in self.scores and not (self.limit and self.skips(word, left, piece)):
                     heapq.heappush(agenda, (-self.scores[piece], left, piece))
 
         for left in range(len(symbols) - 1):

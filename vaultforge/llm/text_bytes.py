@@ -116,12 +116,12 @@ class ChunkCache:
     SLOTS = 1 << 22
     VALUES = 1 << 24
 
-    def __init__(self, build: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
-        self.build = build
+    def __init__(self, build: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], slots: int = SLOTS):
+        self.build, self.slots = build, slots  # a power of two
         self.clear()
 
     def clear(self) -> None:
-        self.keys, self.rows = np.zeros(self.SLOTS, np.uint64), np.full(self.SLOTS, -1, np.int64)
+        self.keys, self.rows = np.zeros(self.slots, np.uint64), np.full(self.slots, -1, np.int64)
         self.values, self.used = np.zeros(1 << 16, np.uint32), 0
         self.starts, self.lengths, self.count = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64), 0
 
@@ -133,10 +133,10 @@ class ChunkCache:
 
     def gather(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The values of all chunks, in order, and how many belong to each chunk."""
-        if self.used > self.VALUES or self.count > self.SLOTS:
+        if self.used > self.VALUES or self.count > self.slots:
             self.clear()
         keys = hashes(data, starts, ends)
-        slots = (keys >> np.uint64(42)).astype(np.int64)
+        slots = (keys >> np.uint64(65 - self.slots.bit_length())).astype(np.int64)
         rows = np.where(self.keys[slots] == keys, self.rows[slots], -1)
         missing = np.flatnonzero(rows < 0)
         if len(missing):
