@@ -9,12 +9,14 @@ one Spark column expression, so scoring runs inside the scan.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import add, and_
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,11 +50,16 @@ class RuleModel:
     intercept: float
     weights: dict[Rule, float]
 
-    def score(self) -> Column:
-        """The score over the columns that ``statistics`` names."""
-        limits = {"<=": lambda c, v: F.col(c) <= v, ">": lambda c, v: F.col(c) > v}
-        held = [F.when(reduce(and_, (limits[op](c, v) for c, op, v in rule)), w).otherwise(0.0) for rule, w in self.weights.items()]
-        return 1 / (1 + F.exp(-reduce(add, held, F.lit(self.intercept))))
+    def score(self, text: Column) -> Column:
+        """The score of a text; its statistics are bound once, however many rules read them."""
+        measured = F.array(F.struct(*(c.alias(n) for n, c in statistics(text).items())))
+        held = lambda row: [F.when(holds(rule, row.getField), w).otherwise(0.0) for rule, w in self.weights.items()]
+        return F.transform(measured, lambda row: 1 / (1 + F.exp(-reduce(add, held(row), F.lit(self.intercept)))))[0]
+
+
+def holds(rule: Rule, statistic: Callable[[str], Column] = F.col) -> Column:
+    """Whether all limits of a rule are kept."""
+    return reduce(and_, (statistic(c) <= v if op == "<=" else statistic(c) > v for c, op, v in rule))
 
 
 def rules_of(trees: str, names: list[str]) -> list[Rule]:
@@ -79,8 +86,8 @@ def fit_rules(texts: DataFrame, trees: int = 20, depth: int = 3, penalty: float
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(weighted)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, featureSubsetStrategy="onethird", seed=7, weightCol="weight").fit(assembled)
     rules = rules_of(forest.toDebugString, names)
-    held = [F.when(RuleModel(0.0, {rule: 1.0}).score() > 0.6, 1.0).otherwise(0.0).alias(f"r{i}") for i, rule in enumerate(rules)]
-    binary = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="features").transform(weighted.select("label", "weight", *held))
+    held = F.array(*(holds(rule).cast("double") for rule in rules))
+    binary = weighted.select("label", "weight", array_to_vector(held).alias("features"))
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=100, standardization=False, weightCol="weight").fit(binary)
     return RuleModel(float(lasso.intercept), {rule: float(w) for rule, w in zip(rules, lasso.coefficients.toArray(), strict=True) if abs(w) > 1e-6})
 
@@ -88,16 +95,13 @@ def fit_rules(texts: DataFrame, trees: int = 20, depth: int = 3, penalty: float
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score, predicted`` of every document; NULL texts score as empty ones."""
     model = fit_rules(learning_texts(docs, labels, "quality"))
-    measured = docs.select("doc_id", *(c.alias(n) for n, c in statistics(F.col("text")).items()))
-    return measured.select("doc_id", held_out().alias("held_out"), model.score().alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return docs.select("doc_id", held_out().alias("held_out"), model.score(F.col("text")).alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents whose quality score is at least 0.5, with their columns."""
     model = fit_rules(learning_texts(docs, labels, "quality"))
-    own = [F.col(f"own.`{c}`") for c in docs.columns]
-    measured = docs.select(F.struct(*docs.columns).alias("own"), *(c.alias(n) for n, c in statistics(F.col("text")).items()))
-    return measured.where(model.score() >= 0.5).select(*own)
+    return docs.where(model.score(F.col("text")) >= 0.5)
 
 
 def documents_quality(spark: SparkSession, folder: str) -> DataFrame:
