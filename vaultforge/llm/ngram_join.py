@@ -138,6 +138,11 @@ def with_component(sets: DataFrame, components: DataFrame) -> DataFrame:
     return sets.join(known, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
 
 
+def spanning_links(components: DataFrame) -> DataFrame:
+    """One link from each set to its component, in place of all links that made it."""
+    return components.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
 def shared_tokens(sets: DataFrame, look: float) -> DataFrame:
     """Tokens, with their sets, that more than one component has; ``holders`` counts the sets that have one."""
     tokens = sets.select("set_id", "component", "size", F.explode("tokens").alias("token"))
@@ -163,8 +168,12 @@ def third_order(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def leader_pairs(prefix: DataFrame, turn: int) -> DataFrame:
-    """For each prefix token one set, drawn by a hash, paired with those of other components."""
-    drawn = F.xxhash64("set_id", "token", F.lit(turn))
+    """For each prefix token one set, paired with those of other components.
+
+    The first turn takes the set with the smallest share of rarer tokens, which
+    is the nearest to most others of its group; later turns draw by a hash.
+    """
+    drawn = F.struct(F.col("place") / F.col("size"), "set_id") if turn == 0 else F.xxhash64("set_id", "token", F.lit(turn))
     leaders = prefix.groupBy("token").agg(F.min(F.struct(drawn, F.col("set_id").alias("b"), F.col("component").alias("other"))).alias("leader"))
     return prefix.join(leaders.select("token", "leader.b", "leader.other"), "token").where("component != other").select(F.col("set_id").alias("a"), "b").distinct()
 
@@ -207,13 +216,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     sets = stored("sets", whole_sets(docs, stored("left", left.select("doc_id", "set_id")), n))
 
     links = stored("star_links", verified(star_pairs(sets), sets, percent))
-    merged = with_component(sets.drop("firsts"), connected_components(links, "a", "b"))
-    rest = stored("rest", second_order(merged, percent))
+    merged = connected_components(links, "a", "b")
+    rest = stored("rest", second_order(with_component(sets.drop("firsts"), merged), percent))
     prefix = stored("prefix", third_order(rest, percent))
     for turn in range(TURNS):
-        links = links.unionByName(stored(f"links_{turn}", verified(leader_pairs(prefix, turn), rest, percent)))
-        prefix = with_component(prefix.drop("component"), connected_components(links, "a", "b"))
-    links = links.unionByName(verified(all_pairs(prefix, percent), rest, percent))
+        links = spanning_links(merged).unionByName(verified(leader_pairs(prefix, turn), rest, percent))
+        merged = connected_components(links, "a", "b")
+        prefix = with_component(prefix.drop("component"), merged)
+    links = spanning_links(merged).unionByName(verified(all_pairs(prefix, percent), rest, percent))
 
     components = with_component(classes.select("set_id", "doc_id"), connected_components(links, "a", "b"))
     smallest = components.groupBy("component").agg(F.min("doc_id").alias("component_id"))
