@@ -4,8 +4,10 @@ import datetime as dt
 
 from vaultforge import model
 from vaultforge.context import run_dir
+from vaultforge.operators.maintenance import clone_empty, swap_range, write_by_day
 from vaultforge.operators.tables import TableStore
 from vaultforge.plans.ingest_jobs import parse_target
+from vaultforge.plans.maintenance_jobs import repair_recent
 from vaultforge.plans.marts import group_retention, sent_by_demographics
 from vaultforge.sources.landing import good_rows, read_deliveries, rejects
 from vaultforge.sources.staging import Staging
@@ -48,3 +50,31 @@ def test_pairs_and_joiners_without_ids_or_times_count(spark, tmp_path):
     staging = Staging.read(spark, str(tmp_path), with_members=True)
     assert [tuple(r) for r in sent_by_demographics(staging).collect()] == [("female", 30, 0)]
     assert [(r.joiners, r.left_within_30d) for r in group_retention(staging).collect()] == [(2, 1)]
+
+
+MESSAGES = "message_id long, message_ts timestamp_ntz, message_from long, message_to long, message string, message_group long, message_type string"
+
+
+def messages(spark, *times):
+    return spark.createDataFrame([(i, t, 1, 2, "", None, None) for i, t in enumerate(times)], MESSAGES)
+
+
+def test_all_days_of_a_table_can_move_to_its_empty_clone_and_back(spark):
+    base = run_dir(spark, "edges-swap")
+    days = (dt.date(2022, 1, 1), dt.date(2022, 1, 31))
+    write_by_day(messages(spark, dt.datetime(2022, 1, 3), dt.datetime(2022, 1, 4)), f"{base}/a", "message_ts")
+    clone_empty(spark, f"{base}/a", f"{base}/b", "part_day")
+    counts = lambda: [spark.read.parquet(f"{base}/{side}").count() for side in "ab"]
+    assert counts() == [2, 0]
+    assert spark.read.parquet(f"{base}/b").columns == spark.read.parquet(f"{base}/a").columns
+    for turn, expected in enumerate(([0, 2], [2, 0])):
+        swap_range(spark, f"{base}/a", f"{base}/b", "part_day", *days, f"{base}/stage-{turn}")
+        assert counts() == expected
+
+
+def test_repair_leaves_a_table_without_recent_rows_as_it_is(spark):
+    old = messages(spark, dt.datetime(2021, 11, 30, 23), None)
+    assert [r.message_type for r in repair_recent(spark, old, run_dir(spark, "edges-old")).collect()] == [None, None]
+    mixed = messages(spark, dt.datetime(2021, 11, 30, 23), dt.datetime(2021, 12, 1), dt.datetime(2030, 1, 1), None)
+    got = {r.message_id: r.message_type for r in repair_recent(spark, mixed, run_dir(spark, "edges-mixed")).collect()}
+    assert got == {0: None, 1: "0", 2: "0", 3: None}

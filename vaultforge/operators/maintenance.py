@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from vaultforge.functions import month_diff
 
@@ -63,6 +64,19 @@ def clone_empty(spark: SparkSession, src: str, dst: str, part: str) -> None:
     """Create an empty table with the schema and partition column of ``src``."""
     df = spark.read.parquet(src)
     spark.createDataFrame([], df.schema).write.mode("overwrite").partitionBy(part).parquet(dst)
+    keep_schema(df, dst, part)
+
+
+def keep_schema(like: DataFrame, path: str, part: str) -> None:
+    """Add a file without rows to the partition of NULL days, so that a table without rows can be read."""
+    empty = like.sparkSession.createDataFrame([], like.drop(part).schema)
+    empty.write.mode("append").parquet(f"{path}/{part}=__HIVE_DEFAULT_PARTITION__")
+
+
+def read_by_day(spark: SparkSession, path: str, part: str) -> DataFrame:
+    """A table partitioned by day; the day is a date even where no row has one."""
+    found = spark.read.parquet(path).schema
+    return spark.read.schema(StructType([StructField(part, DateType()) if f.name == part else f for f in found])).parquet(path)
 
 
 def _day_values(df: DataFrame, part: str) -> set[str]:
@@ -79,16 +93,18 @@ def swap_range(spark: SparkSession, a: str, b: str, part: str, lo: dt.date, hi:
     same range twice restores both tables.
     """
     in_range = (F.col(part) >= F.lit(lo)) & (F.col(part) <= F.lit(hi))
-    ta, tb = spark.read.parquet(a), spark.read.parquet(b)
+    ta, tb = read_by_day(spark, a, part), read_by_day(spark, b, part)
     ta.where(in_range).write.mode("overwrite").partitionBy(part).parquet(f"{stage}/a")
     tb.where(in_range).write.mode("overwrite").partitionBy(part).parquet(f"{stage}/b")
-    sa, sb = spark.read.parquet(f"{stage}/a"), spark.read.parquet(f"{stage}/b")
+    sa, sb = spark.read.schema(ta.schema).parquet(f"{stage}/a"), spark.read.schema(tb.schema).parquet(f"{stage}/b")
     days_a, days_b = _day_values(sa, part), _day_values(sb, part)
     for target, new, old_days, new_days in ((a, sb, days_a, days_b), (b, sa, days_b, days_a)):
         if new_days:
             new.select(*ta.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 part
             ).parquet(target)
+        else:
+            keep_schema(ta, target, part)
         drop_partitions(spark, target, part, sorted(old_days - new_days))
 
 

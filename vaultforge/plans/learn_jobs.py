@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultforge.context import DEFAULT_CONTEXT, RunContext
@@ -42,51 +42,67 @@ def message_type_infer_job(spark: SparkSession, folder: str) -> DataFrame:
 PROPENSITY_HORIZON_DAYS = 90
 
 
-def propensity_features(st: Staging) -> DataFrame:
-    """One row per (group, joined user) with features and whether the user wrote there.
+def counts_before(rows: DataFrame, asked: DataFrame, key: str, name: str) -> DataFrame:
+    """Per ``key`` and ``day`` of ``asked``, how many of ``rows`` the key has on earlier days.
 
-    Features: groups the user joined, messages the user sent in other
-    groups, whether someone invited the user, the group's joiner count and
-    the user's age.  ``joined_at`` is the first add.
+    Rows are summed by day first, so a busy key's window holds days, not rows.
+    """
+    both = rows.select(key, "day", F.lit(1).alias("n")).unionByName(asked.select(key, "day", F.lit(0).alias("n")))
+    days = both.where(F.col(key).isNotNull() & F.col("day").isNotNull()).groupBy(key, "day").agg(F.sum("n").alias("n"))
+    earlier = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return days.select(key, "day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).cast("double").alias(name))
+
+
+def propensity_features(st: Staging, horizon_days: int = PROPENSITY_HORIZON_DAYS) -> DataFrame:
+    """One row per (group, joined user) with features and whether the user wrote there within ``horizon_days`` of joining.
+
+    Features hold only what was known on the day of the join: groups the
+    user had joined and messages the user had sent before it, whether
+    someone invited the user, the group's joiners before it and the user's
+    age.  ``joined_at`` is the first add; a join without a time counts as
+    not followed by a message.
     """
     adds = known_events(st, ("add",))
-    joins = adds.groupBy("group_id", "user_id").agg(
-        F.min("event_datetime").alias("joined_at"),
-        F.max(F.col("user_id_from").isNotNull().cast("double")).alias("f_invited"),
+    first = F.min(F.struct("event_datetime", F.col("user_id_from").isNotNull().alias("invited"))).alias("first")
+    timed = adds.where(F.col("event_datetime").isNotNull()).groupBy("group_id", "user_id").agg(first)
+    joins = (
+        adds.select("group_id", "user_id").distinct().join(timed, ["group_id", "user_id"], "left")
+        .select("group_id", "user_id", F.col("first.event_datetime").alias("joined_at"), F.coalesce("first.invited", F.lit(False)).cast("double").alias("f_invited"))
+        .withColumn("day", F.to_date("joined_at"))
     )
-    per_user = joins.groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("f_groups"))
-    per_group = joins.groupBy("group_id").agg(F.count(F.lit(1)).cast("double").alias("f_group_size"))
-    sent = st.dialogs.where(F.col("message_id").isNotNull() & F.col("message_group").isNotNull()).select(
-        F.col("message_from").alias("user_id"), F.col("message_group").alias("group_id"), "message_id"
+    sent = st.dialogs.where(F.col("message_id").isNotNull()).select(
+        F.col("message_from").alias("user_id"), F.col("message_group").alias("group_id"), "message_ts", F.to_date("message_ts").alias("day")
     )
-    per_pair = sent.groupBy("user_id", "group_id").agg(F.count_distinct("message_id").alias("n"))
-    per_sender = per_pair.groupBy("user_id").agg(F.sum("n").alias("n_all"))
+    soon = (F.col("message_ts") > F.col("joined_at")) & (F.col("message_ts") <= F.col("joined_at") + F.expr(f"INTERVAL {horizon_days} DAYS"))
+    writers = sent.join(joins.select("user_id", "group_id", "joined_at"), ["user_id", "group_id"]).where(soon).select("user_id", "group_id", F.lit(1.0).alias("wrote")).distinct()
     ages = st.users.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("user_id")).agg(F.max("age").alias("age"))
     f = (
-        joins.join(per_user, "user_id").join(per_group, "group_id")
-        .join(per_pair, ["user_id", "group_id"], "left").join(per_sender, "user_id", "left")
-        .join(ages, "user_id", "left")
+        joins.join(counts_before(joins, joins, "user_id", "f_groups"), ["user_id", "day"], "left")
+        .join(counts_before(joins, joins, "group_id", "f_group_size"), ["group_id", "day"], "left")
+        .join(counts_before(sent, joins, "user_id", "f_sent"), ["user_id", "day"], "left")
+        .join(writers, ["user_id", "group_id"], "left").join(ages, "user_id", "left")
     )
     return f.select(
-        "group_id", "user_id", "joined_at", "f_invited", "f_groups", "f_group_size",
-        (F.coalesce("n_all", F.lit(0)) - F.coalesce("n", F.lit(0))).cast("double").alias("f_sent_elsewhere"),
+        "group_id", "user_id", "joined_at", "f_invited",
+        *(F.coalesce(c, F.lit(0.0)).alias(c) for c in ("f_groups", "f_group_size", "f_sent")),
         F.coalesce(F.col("age").cast("double"), F.lit(-1.0)).alias("f_age"),
-        (F.coalesce("n", F.lit(0)) > 0).cast("double").alias("wrote"),
+        F.coalesce("wrote", F.lit(0.0)).alias("wrote"),
     )
 
 
-FEATURES = ["f_invited", "f_groups", "f_group_size", "f_sent_elsewhere", "f_age"]
+FEATURES = ["f_invited", "f_groups", "f_group_size", "f_sent", "f_age"]
 
 
 def writer_propensity(st: Staging, ctx: RunContext = DEFAULT_CONTEXT, horizon_days: int = PROPENSITY_HORIZON_DAYS) -> DataFrame:
-    """Probability that a joined user writes in the group, learned from past joins.
+    """Probability that a joined user soon writes in the group, learned from past joins.
 
-    Joins before ``as_of - horizon_days`` train a logistic regression;
+    Joins before ``as_of - horizon_days``, whose outcome is known by
+    ``as_of``, train a logistic regression;
     every join, past and current, is scored.  ``split`` says which side of
     the horizon a row is on and ``wrote`` what actually happened.
     """
     cutoff = ctx.as_of - dt.timedelta(days=horizon_days)
-    rows = propensity_features(st)
+    rows = propensity_features(st, horizon_days)
     is_past = F.col("joined_at") < F.lit(cutoff).cast("timestamp_ntz")
     model = fit_propensity(rows.where(is_past), FEATURES, "wrote")
     scored = model.transform(rows)

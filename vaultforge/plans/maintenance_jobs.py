@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from vaultforge import model
 from vaultforge.context import DEFAULT_CONTEXT, RunContext, run_dir
-from vaultforge.functions import month_diff
+from vaultforge.functions import shift_months
 from vaultforge.operators.maintenance import (
     clone_empty,
     compact_by_tier,
+    read_by_day,
     swap_range,
     upsert,
     write_by_day,
@@ -79,19 +80,16 @@ def repair_recent(spark: SparkSession, dialogs: DataFrame, base: str, ctx: RunCo
     table, clone = f"{base}/dialogs", f"{base}/dialogs_clone"
     write_by_day(dialogs, table, "message_ts", PART, ["message_from", "message_ts"])
     clone_empty(spark, table, clone, PART)
-    clock = F.lit(ctx.as_of).cast("timestamp_ntz")
-    in_window = F.coalesce(month_diff(F.col("message_ts"), clock) < months, F.lit(False))
-    current = spark.read.parquet(table)
+    first = shift_months(F.lit(ctx.as_of.date().replace(day=1)), F.lit(1 - months)).cast("date")
+    in_window = F.coalesce(F.col(PART) >= first, F.lit(False))
+    current = read_by_day(spark, table, PART)
     window_rows = fill_types(current.where(in_window))
     window_rows.select(*current.columns).write.mode("append").partitionBy(PART).parquet(clone)
     assert_none(spark.read.parquet(clone), F.col("message_type").isNull(), "clone still has NULL message types")
-    first = ctx.as_of.date().replace(day=1)
-    for _ in range(months - 1):
-        first = (first - dt.timedelta(days=1)).replace(day=1)
-    last = spark.read.parquet(table).where(in_window).agg(F.max(PART)).first()[0]
-    if last is not None:
-        swap_range(spark, table, clone, PART, first, last, f"{base}/_stage")
-    after = spark.read.parquet(table)
+    days = current.where(in_window).agg(F.min(PART), F.max(PART)).first()
+    if days[0] is not None:
+        swap_range(spark, table, clone, PART, *days, f"{base}/_stage")
+    after = read_by_day(spark, table, PART)
     assert_none(after, in_window & F.col("message_type").isNull(), "dialogs still have NULL types in the window")
     return after.select(*DIALOG_COLUMNS)
 
