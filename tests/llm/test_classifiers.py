@@ -47,3 +47,14 @@ def test_rules_are_read_from_every_path():
     text = "Tree 0 (weight 1.0):\n    If (feature 0 <= 1.5)\n     If (feature 1 <= 2.0E-4)\n      Predict: 0.0\n     Else (feature 1 > 2.0E-4)\n      Predict: 1.0\n    Else (feature 0 > 1.5)\n     Predict: 1.0\n"
     low = ("a", "<=", 1.5)
     assert rule_quality.rules_of(text, ["a", "b"]) == [(low,), (low, ("b", "<=", 2e-4)), (low, ("b", ">", 2e-4)), (("a", ">", 1.5),)]
+
+
+def test_one_stem_stands_for_its_inflections(spark):
+    # Made-up words: "grunkle" insults in all its forms, and a single one in a long text does not make it toxic.
+    rude = [(f"w{i} so grunkle{'abcdefgh'[i % 8]}n w{i + 1} grunkle{'stuv'[i % 4]} w{i + 2}", 1) for i in range(60)]
+    calm = [(f"w{i} so w{i + 1} calm " + "word " * 300 + ("grunklean" if i < 6 else ""), 0) for i in range(60)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rude + calm, "text string, label int"))
+    assert list(lexicon.weights) == ["grunkie"]  # l folds to i
+    automaton = lexicon.automaton()
+    high, low = (float(lexicon.score(lexicon.density(automaton, fold(text)))) for text in (rude[0][0], calm[0][0]))
+    assert high > 0.9 and low < 0.5 and toxicity.apart(["ab", "abc", "a", "b"]) == ["ab", "b"]

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import math
 import unicodedata
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -28,6 +29,8 @@ LOOKALIKES = dict(zip("аеорсухіјѕԁһкмтвнαεορτυνικ01345
 EXCEPTIONS = ("clown fish", "trash can", "trash bin", "pathetic fallacy", "idiot proof", "sore loser rule")
 STEM = (4, 10)
 MOST_ENTRIES = 5000
+#: Words added to every text's length, so that one match in a short text weighs less than several.
+EXTRA_WORDS = 50
 #: Share of an entry's texts that have label 1, as the test against chance assumes, and the least such texts.
 PURITY = 0.8
 LEAST_TEXTS = 3
@@ -79,8 +82,8 @@ class Lexicon:
         return [(entry, weight) for a, b, entry, weight in hits if weight and not any(x <= a and b <= y for x, y in exempt)]
 
     def density(self, automaton: ahocorasick.Automaton, folded: str) -> float:
-        """Log of the matched weight per thousand words; a short text counts as twenty words."""
-        return math.log1p(1000 * sum(w for _, w in self.matches(automaton, folded)) / max(20, folded.count(" ")))
+        """Log of the matched weight per thousand words, with ``EXTRA_WORDS`` added to the text's own."""
+        return math.log1p(1000 * sum(w for _, w in self.matches(automaton, folded)) / (EXTRA_WORDS + len(folded.split())))
 
     def score(self, density: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.intercept + self.slope * density, -50, 50)))
@@ -97,14 +100,25 @@ def logistic_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(line[0]), float(line[1])
 
 
+def apart(stems: Iterable[str]) -> list[str]:
+    """The stems that neither start nor continue an earlier one."""
+    kept: list[str] = []
+    for stem in stems:
+        if not any(stem.startswith(k) or k.startswith(stem) for k in kept):
+            kept.append(stem)
+    return kept
+
+
 def learn_lexicon(texts: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
     """Find word starts that mark texts of label 1, from ``text, label``.
 
     A word counts once for each word it follows, so that copies of a text add
     nothing.  A stem is kept if its words stand in texts of label 1 far more
-    often than chance would put them there.  Weights
-    are log odds from the texts that each entry matches.  Without both labels
-    the lexicon is empty.
+    often than chance would put them there; of stems that start alike, the one
+    with the most evidence stands for all.  Weights are log ratios of an
+    entry's matches per text between the labels.  The score's line is fitted to
+    texts with a match and one text without, since more of those cannot tell
+    how many matches it takes.  Without both labels the lexicon is empty.
     """
     spark = texts.sparkSession
     path = run_dir(spark, "toxicity-texts")
@@ -125,20 +139,21 @@ def learn_lexicon(texts: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) ->
     enough = math.log(max(total, 100)) + 4
     evidence = gain * F.col("bad") - abs(loss) * (F.col("all") - F.col("bad"))
     found = stems.groupBy("stem").agg(F.sum("bad").alias("bad"), F.sum("all").alias("all")).where(evidence >= enough)
-    best = found.orderBy(F.desc(evidence), "stem").limit(MOST_ENTRIES).collect()
-    candidates = Lexicon({r.stem: 1.0 for r in best}, exceptions)
+    best = found.orderBy(F.desc(evidence), F.desc(F.length("stem")), "stem").limit(MOST_ENTRIES).collect()
+    candidates = Lexicon(dict.fromkeys(apart(r.stem for r in best), 1.0), exceptions)
 
     def match(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = candidates.automaton()
         for frame in frames:
-            hits = [(entry, label) for text, label in zip(frame["text"], frame["label"], strict=True) for entry in {e for e, _ in candidates.matches(automaton, text)}]
-            yield pd.DataFrame(hits, columns=["entry", "label"])
+            hits = [(entry, label, n) for text, label in zip(frame["text"], frame["label"], strict=True) for entry, n in Counter(e for e, _ in candidates.matches(automaton, text)).items()]
+            yield pd.DataFrame(hits, columns=["entry", "label", "hits"])
 
-    met = rows.mapInPandas(match, "entry string, label long").groupBy("entry").agg(F.sum("label").alias("bad"), F.count("*").alias("all")).collect()
-    odds = {r.entry: math.log((r.bad + 0.5) / (toxic + 1)) - math.log((r["all"] - r.bad + 0.5) / (total - toxic + 1)) for r in met if r.bad >= LEAST_TEXTS}
+    sums = F.sum("label").alias("texts"), F.sum(F.col("label") * F.col("hits")).alias("bad"), F.sum("hits").alias("all")
+    met = rows.mapInPandas(match, "entry string, label long, hits long").groupBy("entry").agg(*sums).collect()
+    odds = {r.entry: math.log((r.bad + 0.5) / (toxic + 1)) - math.log((r["all"] - r.bad + 0.5) / (total - toxic + 1)) for r in met if r.texts >= LEAST_TEXTS}
     lexicon = Lexicon({e: w for e, w in odds.items() if w > 0}, exceptions)
-    learnt = rows.select("label", densities(lexicon, folded=True)("text").alias("density")).toPandas()
-    slope, intercept = logistic_line(learnt["density"].to_numpy(), learnt["label"].to_numpy())
+    learnt = rows.select("label", densities(lexicon, folded=True)("text").alias("density")).where("density > 0").toPandas()
+    slope, intercept = logistic_line(np.append(learnt["density"], 0.0), np.append(learnt["label"], 0))
     return Lexicon(lexicon.weights, exceptions, slope, intercept)
 
 
