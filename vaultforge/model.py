@@ -13,6 +13,8 @@ from vaultforge.sources.landing import FieldSpec, FileSpec
 
 USERS, GROUPS, DIALOGS, GROUP_LOG = "chat_users", "chat_groups", "dialogs", "group_log"
 MEMBERS, MEMBERS_INC, LANDING = "members", "members_inc", "landing_files"
+#: Messages and events made through the admin client, delivered apart.
+ADMIN_DIALOGS, ADMIN_GROUP_LOG = "admin_dialogs", "admin_group_log"
 
 STAGING_TABLES = (USERS, GROUPS, DIALOGS, GROUP_LOG, MEMBERS, MEMBERS_INC)
 
