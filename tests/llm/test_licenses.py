@@ -1,3 +1,5 @@
+import pytest
+
 from vaultforge.llm.license_scan import TEMPLATES, license_scan
 
 
@@ -29,3 +31,11 @@ def test_every_template_finds_itself(spark):
     rows = [(name, f"first\n{text}.\nlast") for name, text in TEMPLATES.items()]
     got = {r.path: r.own_license for r in license_scan(spark.createDataFrame(rows + filler, "path string, text string")).collect()}
     assert all(got[name] == name for name in TEMPLATES)
+
+
+@pytest.mark.parametrize("others", [0, 4, 40])
+def test_a_licence_is_found_however_many_files_share_it(spark, others):
+    rows = [(f"a/{i}.py", "code\n# Licensed under the Apache License, Version 2.0\ncode") for i in range(5)]
+    rows += [(f"b/{i}.py", "plain code") for i in range(others)]
+    got = {r.path: r.own_license for r in license_scan(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {path: "Apache-2.0" if path[0] == "a" else None for path, _ in rows}

@@ -1,7 +1,7 @@
 """Tell which licence each file of a tree is under, from notices in it or the nearest licence file above it.
 
-Every line that holds a rare word of a licence template is compared with all
-templates by the cosine of their TF-IDF vectors.  A file without a notice
+Every line that speaks of a licence is compared with all templates by the
+cosine of their TF-IDF vectors.  A file without a notice
 takes the licence of the closest directory above it that has a licence file.
 """
 
@@ -27,8 +27,9 @@ TEMPLATES = {
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0, a Creative Commons Attribution-NonCommercial license",
 }
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying)([.-].*)?$"
-#: A word is rare if at most this share of the files has it.
-RARE, ALIKE = 0.1, 0.55
+#: Every notice has this in it; a text without it is not compared.
+SIGN = r"(?i)licen[cs]"
+ALIKE = 0.55
 
 
 def terms(text: str) -> list[str]:
@@ -52,21 +53,18 @@ class Matcher:
         return max(((name, sum(x * own.get(t, 0.0) for t, x in v.items())) for name, v in self.templates.items()), key=lambda x: (x[1], x[0]))
 
 
-def template_weights(files: DataFrame, templates: dict[str, str]) -> tuple[dict[str, float], float]:
-    """Inverse document frequency over all files of every template word, and that of a word no file has."""
-    known = sorted({t for text in templates.values() for t in terms(text)})
-    held = F.array_intersect(F.split(F.lower("text"), "[^a-z0-9]+"), F.array(*map(F.lit, known)))
-    counts = {r.term: r["count"] for r in files.select(F.explode(held).alias("term")).groupBy("term").count().collect()}
-    n = files.count()
-    return {t: math.log((n + 1) / (counts.get(t, 0) + 1)) + 1 for t in known}, math.log(n + 1) + 1
+def template_weights(templates: dict[str, str]) -> tuple[dict[str, float], float]:
+    """Inverse frequency among the templates of every template word, and that of a word no template has.
+
+    The files have no part in it, so a licence that most of them carry weighs as much as any other.
+    """
+    counts = Counter(t for text in templates.values() for t in set(terms(text)))
+    return {t: math.log((len(templates) + 1) / (n + 1)) + 1 for t, n in counts.items()}, math.log(len(templates) + 1) + 1
 
 
 def notices(files: DataFrame, templates: dict[str, str]) -> DataFrame:
     """``path, license, similarity``: the best notice of every file that has one."""
-    weights, other = template_weights(files, templates)
-    rare = [t for t, w in weights.items() if w >= 1 - math.log(RARE) and len(t) > 2]
-    if not rare:
-        return files.select("path", F.lit("").alias("license"), F.lit(0.0).alias("similarity")).limit(0)
+    weights, other = template_weights(templates)
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matcher = Matcher(templates, weights, other)
@@ -74,7 +72,7 @@ def notices(files: DataFrame, templates: dict[str, str]) -> DataFrame:
             best = [matcher.best(line) for line in frame["line"]]
             yield pd.DataFrame({"path": frame["path"], "license": [b[0] for b in best], "similarity": [b[1] for b in best]})
 
-    lines = files.select("path", F.explode(F.split("text", "\n")).alias("line")).where(F.arrays_overlap(F.split(F.lower("line"), "[^a-z0-9]+"), F.array(*map(F.lit, rare))))
+    lines = files.where(F.col("text").rlike(SIGN)).select("path", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike(SIGN))
     scored = lines.mapInPandas(compare, "path string, license string, similarity double").where(F.col("similarity") >= ALIKE)
     best = scored.groupBy("path").agg(F.max(F.struct("similarity", "license")).alias("best"))
     return best.select("path", "best.license", "best.similarity")
