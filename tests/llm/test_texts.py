@@ -8,6 +8,7 @@ from sentencepiece import SentencePieceProcessor
 from vaultforge.llm import jobs
 from vaultforge.llm.merge_dropout import Dropout, decode_pieces, encode_pieces, merge_encoder
 from vaultforge.llm.piece_counts import PieceCounter, piece_counts, vocabulary
+from vaultforge.llm.repetition import repetition_rules
 
 WORD = r"[^\x20\x09-\x0D]+"
 R = random.Random(5)
@@ -29,9 +30,10 @@ def brute_force(text, least=8):
 
     lines = [x for x in text.split("\n") if re.search(WORD, x)]
     longest = next((k for k in range(n, 0, -1) if cover(k)), 0)
-    repeated, covered = len(cover(5)), len(cover(least)) / max(n, 1)
+    repeated, covered = len(cover(5)), len(cover(least))
     failed = n < 10 or 100 * repeated > 20 * n
-    return (n, sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), repeated, failed, not failed and covered <= 0.3 and longest <= 200, covered, longest)
+    kept = not failed and covered <= max(0.1 * n, 30) and longest <= min(max(0.03 * n, 15), 200)
+    return (n, sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), repeated, failed, kept, covered / max(n, 1), longest)
 
 
 def test_repetition_equals_brute_force(documents, spark, folder_of):
@@ -39,6 +41,20 @@ def test_repetition_equals_brute_force(documents, spark, folder_of):
     assert {r[0]: tuple(r[1:]) for r in got} == {i: brute_force(t) for i, t in enumerate(TEXTS)}
 
 
+def test_repeats_below_the_share_of_the_base_rule_are_judged(documents):
+    # Made-up texts: distinct words, then passages of them again.
+    words = [f"w{i}" for i in range(1000)]
+    texts = {
+        "one sentence twice": words[:120] + words[20:29],
+        "a long passage twice": words[:600] + words[100:140],
+        "many sentences twice": words[:400] + [w for i in range(0, 360, 90) for w in [*words[i : i + 9], f"x{i}"]],
+        "a short passage in a long text": words + words[100:125],
+    }
+    got = repetition_rules(documents(enumerate(map(" ".join, texts.values())))).orderBy("doc_id").collect()
+    assert not any(r.base_failed for r in got)
+    assert dict(zip(texts, [r.kept for r in got], strict=True)) == {"one sentence twice": True, "a long passage twice": False, "many sentences twice": False, "a short passage in a long text": True}
+
+
 def longest_match(word, pieces):
     total = 0
     while word:

@@ -23,11 +23,17 @@ SCHEMA = "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_line
 
 @dataclass(frozen=True)
 class Limits:
-    """Repeats of ``least`` words or more may cover this share of a text, and none may be longer than ``longest``."""
+    """Repeats of ``least`` words or more may cover a share ``covered`` of a text, and the longest may be a share ``longest`` of it.
+
+    Any text may say a sentence twice: ``spared`` words may be covered, half of
+    them by one repeat.  No repeat may be longer than ``most`` words.
+    """
 
     least: int = 8
-    covered: float = 0.3
-    longest: int = 200
+    covered: float = 0.1
+    longest: float = 0.03
+    spared: int = 30
+    most: int = 200
 
 
 def repeats(word: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -96,13 +102,13 @@ def measure(data: np.ndarray, offsets: np.ndarray, limits: Limits) -> list[np.nd
     window = np.flatnonzero(longest >= 5)
     repeated = per_text(covered_words(window, np.full(len(window), 5), len(text)), firsts)
     long = np.flatnonzero(longest >= limits.least)
-    covered = per_text(covered_words(long, longest[long], len(text)), firsts) / np.maximum(n_words, 1)
+    covered = per_text(covered_words(long, longest[long], len(text)), firsts)
     most = np.zeros(len(n_words), np.int64)
     np.maximum.at(most, text, longest)
     failed = (n_words < 10) | (100 * repeated > 20 * n_words)
     chars = per_text(((data & 0xC0) != 0x80) & ~IS_SPACE[data], offsets)
-    kept = ~failed & (covered <= limits.covered) & (most <= limits.longest)
-    return [n_words, chars, per_text(IS_SYMBOL[data], offsets), repeated_lines(data, offsets), repeated, failed, kept, covered, most]
+    kept = ~failed & (covered <= np.maximum(limits.covered * n_words, limits.spared)) & (most <= np.clip(limits.longest * n_words, limits.spared // 2, limits.most))
+    return [n_words, chars, per_text(IS_SYMBOL[data], offsets), repeated_lines(data, offsets), repeated, failed, kept, covered / np.maximum(n_words, 1), most]
 
 
 def repetition_rules(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
