@@ -3,6 +3,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 
 from vaultforge.llm import jobs
@@ -78,11 +79,16 @@ def test_piece_counts_follow_failure_links():
         assert counter.count(word) == longest_match(word, set(pieces))
 
 
+def vocabulary_by_id(path):
+    model = SentencePieceProcessor(model_file=path)
+    return [model.id_to_piece(i) for i in range(model.vocab_size())]
+
+
 def test_without_dropout_the_ids_are_those_of_the_library(documents):
     path = jobs.tokenizer_file("piece_bpe_32k.model")
-    encoder, model = merge_encoder(path, 0.0, 0), SentencePieceProcessor(model_file=path)
+    encoder, model = merge_encoder(path), SentencePieceProcessor(model_file=path)
     for word in ["hello", "international", "über", "naïve", "日本語", "w123", "x" * 50]:
-        assert encoder.encode_chunk(b" " + word.encode()) == model.encode(word)
+        assert encoder.encode_chunk(b" " + word.encode())[1] == model.encode(word)
 
 
 def test_dropout_varies_and_loses_nothing(documents):
@@ -95,6 +101,32 @@ def test_dropout_varies_and_loses_nothing(documents):
     assert ids[0] != ids[1] == ids[2]
 
 
+def test_each_occurrence_of_a_word_has_its_own_split(documents):
+    path = jobs.tokenizer_file("piece_bpe_32k.model")
+    rows = encode_pieces(documents((i, " international" * 200) for i in range(3)), path, Dropout(rate=0.3)).collect()
+    assert len({r.ids for r in rows}) == 3
+    pieces, splits = vocabulary_by_id(path), set()
+    for r in rows:
+        spelled = " ".join(pieces[i] for i in memoryview(r.ids).cast("I"))
+        splits |= set(spelled.split("▁")[1:])
+    assert len(splits) > 10
+
+
+def test_the_share_of_skipped_merges_is_the_rate():
+    encoder = merge_encoder(jobs.tokenizer_file("piece_bpe_32k.model"))
+    whole = encoder.encode_chunk(b" th")  # comes up as two merges at first
+    data, n = np.frombuffer(b" th" * 20000, np.uint8), np.arange(20000)
+    keys = np.random.default_rng(3).integers(0, 1 << 63, 20000).astype(np.uint64)
+    ids, lengths = encoder.encode(data, 3 * n, 3 * n + 3, keys, 0.1)
+    splits = Counter(tuple(x) for x in np.split(ids, np.cumsum(lengths)[:-1]))
+    want = Counter()
+    draws = random.Random(4)
+    for _ in n:
+        want[tuple(encoder.encode_chunk(b" th", {i for i in range(20) if draws.random() < 0.1})[1])] += 1
+    assert whole[0] >= 2 and len(splits) > 1
+    assert all(abs(splits[x] - want[x]) < 600 for x in splits | want)
+
+
 def test_digests_and_empty_tables(documents, spark, folder_of):
     folder = folder_of(documents=documents([(1, None), (2, "a b")]))
     assert {r.doc_id: r.text_crc32 for r in jobs.merge_dropout_job(spark, folder).collect()} == {1: 0, 2: zlib.crc32(b"a b")}

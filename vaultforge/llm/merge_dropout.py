@@ -1,16 +1,16 @@
 """Encode texts into SentencePiece ids with merge dropout, and decode them without loss.
 
 Symbols of a word merge from an agenda, best piece first.  A keyed hash skips
-some candidate merges, so the same text can be split in several ways; the same
-seed always gives the same split.  What no piece covers becomes byte pieces.
+some candidate merges, anew for every occurrence of a word, so a word is split
+in many ways; the same seed always gives the same splits.  What no piece covers
+becomes byte pieces.
 """
 
 from __future__ import annotations
 
 import functools
 import heapq
-import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from vaultforge.llm.text_bytes import ChunkCache, blocks, chunks, spread
+from vaultforge.llm.text_bytes import ChunkCache, blocks, chunks, mix, spread
 from vaultforge.llm.token_ids import id_bytes
 
 SPACE = "▁"
@@ -27,17 +27,16 @@ SPACE = "▁"
 
 @dataclass(frozen=True)
 class Dropout:
-    """The share of candidate merges to skip, the key of the hash, and into how many ways texts are dealt."""
+    """The share of candidate merges to skip, and the key of the hash."""
 
     rate: float = 0.1
     seed: int = 1
-    ways: int = 2
 
 
 class MergeEncoder:
     """Ids of chunks of text by merging the pieces of a SentencePiece model."""
 
-    def __init__(self, path: str, rate: float, key: int):
+    def __init__(self, path: str):
         model = SentencePieceProcessor(model_file=path)
         pieces = [model.id_to_piece(i) for i in range(model.vocab_size())]
         self.bytes = [i for i in range(len(pieces)) if model.is_byte(i)]
@@ -48,26 +47,27 @@ class MergeEncoder:
             spelled[i] = bytes([value])
         self.lengths = np.array([len(x) for x in spelled])
         self.starts, self.spelled = np.cumsum(self.lengths) - self.lengths, np.frombuffer(b"".join(spelled), np.uint8)
-        self.limit, self.key = int(rate * 2**32), key
         self.cache = ChunkCache(self.encode_chunks, slots=1 << 20)
 
-    def skips(self, word: int, place: int, piece: str) -> bool:
-        """Whether the keyed hash skips a merge; ``word`` is the hash of its chunk."""
-        mixed = (word ^ (self.ids[piece] * 0x9E3779B1 + place * 0x85EBCA77)) * 0xC2B2AE3D & 0xFFFFFFFFFF
-        return (mixed >> 8) < self.limit
+    def encode_chunk(self, raw: bytes, skipped: Collection[int] = ()) -> tuple[int, list[int]]:
+        """Merge neighbours while a piece spells them both: highest score first, then leftmost.
 
-    def encode_chunk(self, raw: bytes) -> list[int]:
-        """Merge neighbours while a piece spells them both: highest score first, then leftmost."""
+        Candidate merges are numbered as they come up; the ``skipped`` ones are
+        left out.  Returns how many came up, and the ids.
+        """
         symbols = [SPACE if c == " " else "\0" + c if c == SPACE else c for c in raw.decode()]
         after, before = [*range(1, len(symbols)), -1], list(range(-1, len(symbols) - 1))
         agenda: list[tuple[float, int, str]] = []
-        word = zlib.crc32(raw, self.key)
+        offers = 0
 
         def offer(left: int) -> None:
+            nonlocal offers
             if left >= 0 and after[left] >= 0:
                 piece = symbols[left] + symbols[after[left]]
-                if piece in self.scores and not (self.limit and self.skips(word, left, piece)):
-                    heapq.heappush(agenda, (-self.scores[piece], left, piece))
+                if piece in self.scores:
+                    if offers not in skipped:
+                        heapq.heappush(agenda, (-self.scores[piece], left, piece))
+                    offers += 1
 
         for left in range(len(symbols) - 1):
             offer(left)
@@ -84,11 +84,36 @@ class MergeEncoder:
         ids: list[int] = []
         for s in filter(None, symbols):
             ids.extend([self.ids[s]] if s in self.ids else [self.bytes[b] for b in s.removeprefix("\0" if len(s) > 1 else "").encode()])
-        return ids
-
-    def encode_chunks(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self.encode_chunk(x) for x in found]
-        return np.array([i for own in ids for i in own], np.uint32), np.array([len(x) for x in ids], np.int64)
+        return offers, ids
+
+    def encode_chunks(self, found: list[bytes], skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each chunk how many merges came up, then its ids."""
+        runs = [(offers, *ids) for offers, ids in (self.encode_chunk(x, set(s)) for x, s in zip(found, skipped.tolist(), strict=True))]
+        return np.array([i for own in runs for i in own], np.uint32), np.array([len(x) for x in runs], np.int64)
+
+    def encode(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks, in order, and how many belong to each; ``keys`` holds a random number for each.
+
+        First all chunks are encoded with every merge.  Those in which a merge
+        to skip came up are encoded again without it, until none is left; so
+        the cache holds each chunk once for each set of merges it went without.
+        """
+        skipped = np.zeros((len(starts), 0), np.int64)
+        values, lengths = self.cache.gather(data, starts, ends, skipped)
+        found, places = [values], np.cumsum(lengths) - lengths
+        left, last, size, draws = np.arange(len(starts)), np.full(len(starts), -1), len(values), 1
+        offers = values[places]
+        while rate > 0 and len(left):
+            drawn = last[:, None] + np.cumsum(1 + gaps(keys[left], skipped.shape[1], draws, rate), axis=1)
+            again = drawn[:, 0] < offers
+            left, skipped, last = left[again], np.hstack([skipped, drawn])[again], drawn[again, -1]
+            values, own = self.cache.gather(data, starts[left], ends[left], skipped)
+            at = np.cumsum(own) - own
+            places[left], lengths[left], offers = size + at, own, values[at]
+            found.append(values)
+            size += len(values)
+            draws = 1 if skipped.shape[1] < 3 else skipped.shape[1]  # long chunks skip many
+        return np.concatenate(found)[spread(places + 1, lengths - 1)], lengths - 1
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bytes of runs of ids, and where each run starts."""
@@ -96,33 +121,44 @@ class MergeEncoder:
         return self.spelled[spread(self.starts[ids], lengths)], np.concatenate([[0], np.cumsum(lengths)])[offsets]
 
 
+def gaps(keys: np.ndarray, first: int, n: int, rate: float) -> np.ndarray:
+    """For each key the draws ``first`` to ``first + n - 1`` of how many merges to make before the next one to skip."""
+    draws = mix(keys[:, None] + mix(np.arange(first + 1, first + n + 1, dtype=np.uint64)))
+    if rate >= 1:
+        return np.zeros(draws.shape, np.int64)
+    return (np.log(((draws >> np.uint64(11)) + 1.0) / 2.0**53) / np.log1p(-rate)).astype(np.int64)
+
+
+def occurrence_keys(doc_ids: pa.Array, firsts: np.ndarray, seed: int) -> np.ndarray:
+    """A random number for every chunk, from the seed, the text's id and the chunk's place in the text."""
+    texts = mix(np.asarray(doc_ids.fill_null(-1)).astype(np.uint64) + mix(np.array([seed + 1])))
+    counts = np.diff(firsts)
+    return mix(np.repeat(texts, counts) + spread(np.zeros(len(counts), np.int64), counts).astype(np.uint64))
+
+
 @functools.cache
-def merge_encoder(path: str, rate: float, key: int) -> MergeEncoder:
-    return MergeEncoder(path, rate, key)
+def merge_encoder(path: str) -> MergeEncoder:
+    return MergeEncoder(path)
 
 
 def encode_pieces(docs: DataFrame, model: str, dropout: Dropout = Dropout()) -> DataFrame:
-    """``doc_id, way, n_pieces, ids`` of every text, the ids as little-endian unsigned 32-bit integers.
+    """``doc_id, n_pieces, ids`` of every text, the ids as little-endian unsigned 32-bit integers.
 
-    A hash of the ``doc_id`` deals each text one of the ways to skip merges.
-    NULL texts count as empty and have no ids.
+    Every word of every text has its own merges to skip.  NULL texts count as
+    empty and have no ids.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = merge_encoder(model)
         for batch in batches:
-            way = np.asarray(batch["way"])
-            for key in np.unique(way):
-                part = batch.filter(pa.array(way == key))
-                encoder = merge_encoder(model, dropout.rate, dropout.seed * dropout.ways + int(key))
-                for first, last, data, offsets in blocks(part["text"]):
-                    starts, ends, firsts = chunks(data, offsets, marks=False)
-                    ids, lengths = encoder.cache.gather(data, starts, ends)
-                    at = np.concatenate([[0], np.cumsum(lengths)])[firsts]
-                    own = part.slice(first, last - first)
-                    yield pa.RecordBatch.from_arrays([own["doc_id"], own["way"], pa.array(np.diff(at)), id_bytes(ids, at).cast(pa.binary())], ["doc_id", "way", "n_pieces", "ids"])
+            for first, last, data, offsets in blocks(batch["text"]):
+                own = batch["doc_id"].slice(first, last - first)
+                starts, ends, firsts = chunks(data, offsets, marks=False)
+                ids, lengths = encoder.encode(data, starts, ends, occurrence_keys(own, firsts, dropout.seed), dropout.rate)
+                at = np.concatenate([[0], np.cumsum(lengths)])[firsts]
+                yield pa.RecordBatch.from_arrays([own, pa.array(np.diff(at)), id_bytes(ids, at).cast(pa.binary())], ["doc_id", "n_pieces", "ids"])
 
-    way = F.pmod(F.xxhash64("doc_id"), F.lit(dropout.ways)).cast("int").alias("way")
-    return docs.select("doc_id", "text", way).mapInArrow(encode, "doc_id long, way int, n_pieces long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, n_pieces long, ids binary")
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
@@ -130,7 +166,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = merge_encoder(model, 0.0, 0)
+        encoder = merge_encoder(model)
         for batch in batches:
             runs = [np.frombuffer(x or b"", "<u4") for x in batch["ids"].to_pylist()]
             data, at = encoder.decode(np.concatenate([np.zeros(0, np.uint32), *runs]), np.cumsum([0, *map(len, runs)]))
@@ -145,4 +181,4 @@ def documents_pieces(spark: SparkSession, folder: str, model: str) -> DataFrame:
     """Encode all documents and decode them again: piece counts and checksums of the ids and of the decoded texts."""
     encoded = encode_pieces(spark.read.parquet(f"{folder}/documents.parquet"), model)
     decoded = decode_pieces(encoded, model)
-    return decoded.select("doc_id", "way", "n_pieces", F.crc32("ids").alias("ids_crc32"), F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"))
+    return decoded.select("doc_id", "n_pieces", F.crc32("ids").alias("ids_crc32"), F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"))

@@ -109,14 +109,16 @@ class ChunkCache:
     """Values computed once per distinct chunk and looked up for every other occurrence.
 
     ``build`` takes distinct chunks and returns their values, one after the
-    other, and how many belong to each.  Memory is bounded: a newer chunk
-    takes the slot of an older one, and the values are dropped when full.
+    other, and how many belong to each.  Chunks may come with a row of numbers
+    each, which ``build`` then takes too; equal chunks with other numbers have
+    their own values.  Memory is bounded: a newer chunk takes the slot of an
+    older one, and the values are dropped when full.
     """
 
     SLOTS = 1 << 22
     VALUES = 1 << 24
 
-    def __init__(self, build: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], slots: int = SLOTS):
+    def __init__(self, build: Callable[..., tuple[np.ndarray, np.ndarray]], slots: int = SLOTS):
         self.build, self.slots = build, slots  # a power of two
         self.clear()
 
@@ -131,18 +133,21 @@ class ChunkCache:
             setattr(self, name, np.concatenate([have, np.zeros(max(need, 2 * len(have)) - len(have), have.dtype)]))
         return getattr(self, name)
 
-    def gather(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def gather(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, numbers: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The values of all chunks, in order, and how many belong to each chunk."""
         if self.used > self.VALUES or self.count > self.slots:
             self.clear()
         keys = hashes(data, starts, ends)
+        for column in () if numbers is None else numbers.T:
+            keys = mix(keys + column.astype(np.uint64) + np.uint64(1))
         slots = (keys >> np.uint64(65 - self.slots.bit_length())).astype(np.int64)
         rows = np.where(self.keys[slots] == keys, self.rows[slots], -1)
         missing = np.flatnonzero(rows < 0)
         if len(missing):
             _, first, inverse = np.unique(keys[missing], return_index=True, return_inverse=True)
             raw, new = data.tobytes(), missing[first]
-            values, lengths = self.build([raw[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)])
+            found = [raw[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)]
+            values, lengths = self.build(found) if numbers is None else self.build(found, numbers[new])
             rows[missing] = self.count + inverse
             self._room("values", self.used + len(values))[self.used : self.used + len(values)] = values
             self._room("starts", self.count + len(new))[self.count : self.count + len(new)] = self.used + np.cumsum(lengths) - lengths
