@@ -1,6 +1,6 @@
 import pytest
 
-from vaultforge.llm.license_scan import TEMPLATES, license_scan
+from vaultforge.llm.license_scan import Matcher, full_texts, known_notices, license_scan
 
 
 def test_notices_and_inheritance(spark):
@@ -28,9 +28,9 @@ def test_notices_and_inheritance(spark):
 
 def test_every_template_finds_itself(spark):
     filler = [(f"z/{i}", f"text {i}") for i in range(100)]
-    rows = [(name, f"first\n{text}.\nlast") for name, text in TEMPLATES.items()]
+    rows = [(f"{name}/{i}", f"first\n{text}.\nlast") for i, (name, text) in enumerate(known_notices() + full_texts())]
     got = {r.path: r.own_license for r in license_scan(spark.createDataFrame(rows + filler, "path string, text string")).collect()}
-    assert all(got[name] == name for name in TEMPLATES)
+    assert {path: got[path] for path, _ in rows} == {path: path.split("/")[0] for path, _ in rows}
 
 
 @pytest.mark.parametrize("others", [0, 4, 40])
@@ -39,3 +39,37 @@ def test_a_licence_is_found_however_many_files_share_it(spark, others):
     rows += [(f"b/{i}.py", "plain code") for i in range(others)]
     got = {r.path: r.own_license for r in license_scan(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert got == {path: "Apache-2.0" if path[0] == "a" else None for path, _ in rows}
+
+
+HEADER = """#!/bin/sh
+# Copyright (C) 2019 Somebody
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {kind}General Public License as published by
+# the Free Software Foundation, either version {version} of the License, or
+# (at your option) any later version.
+echo done
+"""
+TEXTS = dict(full_texts())
+
+
+@pytest.mark.parametrize(
+    ("text", "want"),
+    [
+        (HEADER.format(kind="", version=3), "GPL-3.0"),
+        (HEADER.format(kind="", version=2), "GPL-2.0"),
+        (HEADER.format(kind="Lesser ", version=2.1), "LGPL-2.1"),
+        (HEADER.format(kind="", version=7), ""),
+        ("Copyright (c) 2020 Somebody\n\n" + TEXTS["MIT"], "MIT"),
+        ("/*\n * " + TEXTS["BSD-2-Clause"].replace("\n", "\n * ") + "*/\nint main() {}", "BSD-2-Clause"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+        ("Licensed under CC BY-SA 4.0, a Creative Commons Attribution-ShareAlike license", "CC-BY-SA-4.0"),
+        ("Licensed under the Apache License, Version 1.1", ""),
+        (TEXTS["GPL-3.0"].split("END OF TERMS")[0], "GPL-3.0"),
+        (TEXTS["GPL-3.0"].split("END OF TERMS")[0].replace("GNU GENERAL", "GNU AFFERO GENERAL"), "AGPL-3.0"),
+        ("She has a driving license and permission to use the car.", ""),
+    ],
+)
+def test_headers_full_texts_and_versions(text, want):
+    assert Matcher(known_notices(), full_texts()).best(text)[1] == want
