@@ -31,6 +31,15 @@ def test_odd_and_empty_tables(spark, documents, folder_of, label):
     assert keep(docs, labels.limit(0)).columns == docs.columns
 
 
+def test_accents_and_invisible_signs_do_not_hide_a_word():
+    lexicon = Lexicon({"idiot": 2.0, fold("blöd")[1:]: 1.0})
+    automaton = lexicon.automaton()
+    # Made-up disguises: an accent, a combining mark, a zero-width space, a soft hyphen.
+    for text in ("\u00efdiot", "i\u0308diot", "id\u0336iot", "id\u200biot", "idi\u00adot"):
+        assert lexicon.matches(automaton, fold(text)) == [("idiot", 2.0)]
+    assert lexicon.matches(automaton, fold("blo\u0308d blod")) == [(fold("blöd")[1:], 1.0)]
+
+
 def test_folding_undoes_disguises():
     assert fold("1D10T, ІDІОТ ịdiȯt") == fold("idiot  idiot idiot")
 

@@ -41,6 +41,9 @@ class Folds(dict):
     """Character table for ``str.translate``, filled as characters are met."""
 
     def __missing__(self, code: int) -> str:
+        if unicodedata.category(chr(code)) in ("Mn", "Mc", "Me", "Cf"):  # marks on letters and invisible signs
+            self[code] = ""
+            return ""
         plain = unicodedata.normalize("NFKC", chr(code).lower())[0]
         if plain > "ÿ":
             plain = unicodedata.normalize("NFKD", plain)[0]
@@ -50,11 +53,14 @@ class Folds(dict):
 
 
 FOLDS = Folds()
+#: Common accented letters without their accents.
+BARE = {code: bare[0] for code in range(0xC0, 0x100) if len(bare := unicodedata.normalize("NFKD", chr(code).lower())) > 1}
+BARE = {code: LOOKALIKES.get(letter, letter) for code, letter in BARE.items()}
 
 
 def fold(text: str | None) -> str:
     """The text as plain lower-case words, with a space before each."""
-    return " " + (text or "").translate(FOLDS)
+    return " " + unicodedata.normalize("NFC", text or "").translate(FOLDS)
 
 
 @dataclass(frozen=True)
@@ -76,8 +82,11 @@ class Lexicon:
         return found
 
     def matches(self, automaton: ahocorasick.Automaton, folded: str) -> list[tuple[str, float]]:
-        hits = [(end - len(entry), end, entry, weight) for end, (entry, weight) in automaton.iter(folded)] if len(automaton) else []
-        hits = list({a: (a, *rest) for a, *rest in hits}.values())  # the longest from each place
+        """Entries in the text as it is or without accents, the longest from each place."""
+        bare = folded if folded.isascii() else folded.translate(BARE)
+        forms = [folded] if bare == folded else [folded, bare]
+        hits = [(end - len(entry), end, entry, weight) for form in forms for end, (entry, weight) in automaton.iter(form)] if len(automaton) else []
+        hits = list({a: (a, *rest) for a, *rest in sorted(hits, key=lambda x: x[1])}.values())
         exempt = [(a, b) for a, b, _, weight in hits if not weight]
         return [(entry, weight) for a, b, entry, weight in hits if weight and not any(x <= a and b <= y for x, y in exempt)]
 
