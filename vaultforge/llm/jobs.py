@@ -6,7 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultforge.llm import embedding_copies, merge_dropout, ngram_join, packing, piece_counts, repetition, rule_quality, token_files, toxicity
+from vaultforge.llm import (
+    embedding_copies,
+    merge_dropout,
+    ngram_join,
+    packing,
+    piece_counts,
+    rank_bpe,
+    repetition,
+    rule_quality,
+    source_divergence,
+    token_files,
+    toxicity,
+)
 
 
 def tokenizer_file(name: str) -> str:
@@ -48,3 +60,11 @@ def merge_dropout_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def embedding_copies_job(spark: SparkSession, folder: str) -> DataFrame:
     return embedding_copies.all_embedding_copies(spark, folder)
+
+
+def rank_bpe_job(spark: SparkSession, folder: str) -> DataFrame:
+    return rank_bpe.documents_ranks(spark, folder, tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def source_divergence_job(spark: SparkSession, folder: str) -> DataFrame:
+    return source_divergence.documents_source_divergence(spark, folder)
