@@ -6,10 +6,9 @@ from vaultforge import model
 from vaultforge.context import run_dir
 from vaultforge.operators.maintenance import clone_empty, swap_range, write_by_day
 from vaultforge.operators.tables import TableStore
-from vaultforge.plans.ingest_jobs import parse_target
 from vaultforge.plans.maintenance_jobs import repair_recent
 from vaultforge.plans.marts import group_retention, sent_by_demographics
-from vaultforge.sources.landing import good_rows, read_deliveries, rejects
+from vaultforge.sources.landing import files_in, good_rows, join_lines, parse_records, rejects, stored_lines
 from vaultforge.sources.staging import Staging
 
 HEADER = "id,chat_name,registration_dt,country,age\n"
@@ -20,7 +19,8 @@ def test_files_in_a_folder_keep_quoted_and_odd_fields(spark, tmp_path):
     (tmp_path / "users_1.csv").write_text(HEADER + '1,"",2020-01-01 00:00:00,"",""\n2,ab"c,d"e,2020-01-01 00:00:00,"x ""y""",5\n')
     (tmp_path / "users_2.csv").write_text(HEADER + '3,x,"2020-01-01 00:00:00",y,"5\n"\n')
     spec = model.USERS_FILE
-    parsed = parse_target(read_deliveries(spark, [str(tmp_path)], "users"), spec)
+    files = files_in(spark, str(tmp_path)).selectExpr("name", "name AS file_name", "'users' AS target", "modified_at AS delivered_at")
+    parsed = parse_records(join_lines(stored_lines(spark, str(tmp_path), files), spec.header), spec)
     at = dt.datetime(2020, 1, 1)
     assert sorted(tuple(r) for r in good_rows(parsed, spec).collect()) == [(1, None, at, None, None), (2, 'ab"c,d"e', at, 'x "y"', 5)]
     assert [r.reason for r in rejects(parsed).collect()] == ["age is not a 64-bit integer"]

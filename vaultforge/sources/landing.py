@@ -1,23 +1,21 @@
 """Delivered delimited files: split into records, parse fields, type or reject.
 
-A delivery is a row ``(file_name, target, delivered_at, body)`` holding a
-whole file.  Production readers get the same rows from object storage with
-``read_deliveries`` (``wholetext`` text source); the fixture table already
-has that shape.
+A delivery is a whole file, either in a row ``(file_name, target,
+delivered_at, body)`` or stored in a folder.  A stored file is read in parts,
+as many as its size asks for, so no task needs the whole of it.
 
 Parsing is plain Spark SQL:
 
-1. ``posexplode(split(body, '\\n'))`` gives the physical lines of each file
-   in the task that read it.
-2. A running count of double quotes per file (a window partitioned by the
-   delivery) marks lines that continue a quoted field; a running count of
-   record starts numbers the records.  The grouping that glues continuation
-   lines back together is clustered by the same delivery key, so it adds no
-   shuffle.
-3. One regular expression with possessive quantifiers splits a record into
-   fields outside quotes (linear time, no backtracking), another checks the
-   record is well formed.
-4. Field rules (integers, timestamps, booleans, byte widths) are built-in
+1. A file gives its physical lines, numbered within parts of bounded size.
+2. A line starts a record if an even number of double quotes comes before it.
+   Each part counts its quotes and records for both cases, whether it begins
+   inside quotes or not.  Running totals over the parts of a file, a few
+   numbers each, then tell which case holds and how many records came before.
+3. The lines of each record are joined again, also where it runs over the end
+   of a part.
+4. One regular expression with possessive quantifiers splits a record into
+   fields outside quotes (linear time, no backtracking).
+5. Field rules (integers, timestamps, booleans, byte widths) are built-in
    expressions; the first failed rule becomes the reject reason.
 """
 
@@ -34,22 +32,39 @@ from vaultforge.functions.text import cut_utf8, is_int_text, is_ts_text, parse_b
 LANDING_SCHEMA = "file_name string, target string, delivered_at timestamp_ntz, body string"
 
 
-def read_deliveries(spark: SparkSession, paths: Sequence[str], target: str, delivered_at=None) -> DataFrame:
-    """Delivered files from any Hadoop path or object-store URI, one row per file.
+#: What is known of a delivery, on each of its lines and records.
+DELIVERY = ("delivery_id", "file_name", "target", "delivered_at")
+#: Lines of a delivered body that are numbered together.
+PART_LINES = 100_000
 
-    ``target`` names the staging table the files feed; ``delivered_at``
-    defaults to each file's modification time.
+
+def body_lines(deliveries: DataFrame, part_lines: int = PART_LINES) -> DataFrame:
+    """The lines of bodies held in a table, in parts of ``part_lines``; each row is a delivery of its own."""
+    named = deliveries.select(F.monotonically_increasing_id().alias("delivery_id"), *DELIVERY[1:], "body")
+    lines = named.select(*DELIVERY, F.posexplode(F.split("body", "\n", -1)).alias("line_no", "line"))
+    return lines.withColumn("part", F.expr(f"line_no div {part_lines}"))
+
+
+def files_in(spark: SparkSession, folder: str) -> DataFrame:
+    """``name, modified_at`` of every file below a folder that is not empty, without reading the files."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.select(F.col("_metadata.file_name").alias("name"), F.col("_metadata.file_modification_time").alias("modified_at"))
+
+
+def stored_lines(spark: SparkSession, folder: str, deliveries: DataFrame) -> DataFrame:
+    """The lines of files stored under any Hadoop path or object-store URI, in the parts that Spark reads them in.
+
+    ``deliveries`` has the ``name`` of each file, which no other file below
+    ``folder`` may have, and its ``file_name``, ``target`` and
+    ``delivered_at``.  Files that it does not name are left out.
     """
-    raw = spark.read.text(list(paths), wholetext=True)
-    meta = raw.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.lit(target).alias("target"),
-        (F.lit(delivered_at) if delivered_at is not None else F.col("_metadata.file_modification_time"))
-        .cast("timestamp_ntz")
-        .alias("delivered_at"),
-        F.col("value").alias("body"),
+    lines = spark.read.option("recursiveFileLookup", True).text(folder, lineSep="\n").select(
+        F.col("_metadata.file_name").alias("delivery_id"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("line_no"),  # grows with the place in a part
+        F.col("value").alias("line"),
     )
-    return meta
+    return lines.join(deliveries.select(F.col("name").alias("delivery_id"), *DELIVERY[1:]), "delivery_id")
 
 
 def field_pattern(sep: str) -> str:
@@ -68,43 +83,41 @@ def extract_fields(raw: Column, sep: str) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(sep), raw), F.lit(f"{s}{field_pattern(sep)}"), 1)
 
 
-def split_records(deliveries: DataFrame, header: bool) -> DataFrame:
+def join_lines(lines: DataFrame, header: bool) -> DataFrame:
     """Records of every delivery, with their position among the data records.
 
-    Columns: ``delivery_id`` (unique per delivery row, so a file delivered
-    twice is two deliveries), ``file_name``, ``target``, ``delivered_at``,
-    ``record_no`` (from 1, header and empty records not counted), ``raw``
-    (the record's text as in the body, without its line break) and
-    ``is_header``.
+    Columns: those of ``DELIVERY``, ``record_no`` (from 1, header and empty
+    records not counted), ``raw`` (the record's text as delivered, without its
+    line break) and ``is_header``.
     """
-    d = deliveries.select(
-        F.monotonically_increasing_id().alias("delivery_id"), "file_name", "target", "delivered_at", "body"
+    odd = (F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))) % 2
+    part = Window.partitionBy("delivery_id", "part").orderBy("line_no")
+    before = part.rowsBetween(Window.unboundedPreceding, -1)
+    lines = lines.withColumn("odd", odd).withColumn("turned", F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2)
+    begins = [((F.col("turned") == side) & ~F.col("line").isin("", "\r")).cast("int") for side in (0, 1)]
+    lines = lines.withColumn("begun", F.array(*(F.sum(b).over(part.rowsBetween(Window.unboundedPreceding, 0)) for b in begins)))
+
+    whole = lines.groupBy("delivery_id", "part").agg(F.sum("odd").alias("odd"), *(F.sum(b).alias(f"begun_{side}") for side, b in enumerate(begins)))
+    earlier = Window.partitionBy("delivery_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = whole.withColumn("side", (F.coalesce(F.sum("odd").over(earlier), F.lit(0)) % 2).cast("int"))
+    own = F.when(F.col("side") == 0, F.col("begun_0")).otherwise(F.col("begun_1"))
+    starts = starts.withColumn("own", own).select("delivery_id", "part", "side", F.coalesce(F.sum("own").over(earlier), F.lit(0)).alias("so_far"))
+
+    placed = lines.join(starts, ["delivery_id", "part"]).withColumn("record", F.col("so_far") + F.get("begun", F.col("side")))
+    empty = (F.col("turned") == F.col("side")) & F.col("line").isin("", "\r")
+    parts = F.array_sort(F.collect_list(F.struct("part", "line_no", "line")))
+    records = placed.where(~empty).groupBy(*DELIVERY, "record").agg(F.array_join(parts["line"], "\n").alias("raw"))
+    return records.select(
+        *DELIVERY,
+        F.regexp_replace("raw", "\\r\\z", "").alias("raw"),
+        (F.lit(header) & (F.col("record") == 1)).alias("is_header"),
+        (F.col("record") - int(header)).alias("record_no"),
     )
-    lines = d.select(
-        "delivery_id", "file_name", "target", "delivered_at",
-        F.posexplode(F.split(F.col("body"), "\n", -1)).alias("line_no", "line"),
-    )
-    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    w = Window.partitionBy("delivery_id").orderBy("line_no")
-    before = F.coalesce(F.sum(quotes).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    lines = lines.withColumn("_start", (before % 2 == 0).cast("int"))
-    lines = lines.withColumn("rec", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    records = lines.groupBy("delivery_id", "file_name", "target", "delivered_at", "rec").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_parts")
-    )
-    raw = F.regexp_replace(F.array_join(F.col("_parts.line"), "\n"), "\\r\\z", "")
-    records = records.select("delivery_id", "file_name", "target", "delivered_at", "rec", raw.alias("raw"))
-    records = records.where(F.col("raw") != "")
-    wr = Window.partitionBy("delivery_id").orderBy("rec")
-    pos = F.row_number().over(wr)
-    records = records.withColumn("_pos", pos)
-    if header:
-        records = records.withColumn("is_header", F.col("_pos") == 1).withColumn(
-            "record_no", (F.col("_pos") - 1).cast("bigint")
-        )
-    else:
-        records = records.withColumn("is_header", F.lit(False)).withColumn("record_no", F.col("_pos").cast("bigint"))
-    return records.drop("_pos", "rec")
+
+
+def split_records(deliveries: DataFrame, header: bool) -> DataFrame:
+    """The records of bodies held in a table, as ``join_lines`` gives them."""
+    return join_lines(body_lines(deliveries), header)
 
 
 @dataclass(frozen=True)
@@ -134,6 +147,12 @@ class FileSpec:
         return [f.name for f in self.fields]
 
 
+def field_value(field: Column) -> Column:
+    """A field without its quotes; NULL where it is empty."""
+    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
+    return F.nullif(F.when(field.rlike(r'(?s)\A"(?:[^"]|"")*"\z'), inner).otherwise(field), F.lit(""))
+
+
 def _rules(spec: FileSpec, v: list[Column], n: Column) -> Column:
     """The reason of the first failed rule, NULL when the record is good."""
     reason = F.when(
@@ -179,8 +198,7 @@ def parse_records(records: DataFrame, spec: FileSpec) -> DataFrame:
     vals = []
     for i, f in enumerate(spec.fields):
         c = F.get(F.col("_f"), i)
-        unq = F.when(c.rlike(r'(?s)\A"(?:[^"]|"")*"\z'), F.regexp_replace(F.substring(c, F.lit(2), F.length(c) - 2), '""', '"')).otherwise(c)
-        vals.append(F.nullif(unq, F.lit("")).alias(f"_v{i}"))
+        vals.append(field_value(c).alias(f"_v{i}"))
     data = data.select("*", *vals)
     v = [F.col(f"_v{i}") for i in range(len(spec.fields))]
     reason = _rules(spec, v, F.size("_f"))
