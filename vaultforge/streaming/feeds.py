@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vaultforge import model
 from vaultforge.context import DEFAULT_CONTEXT, RunContext
+from vaultforge.operators.quality import union_all
 from vaultforge.operators.tables import TableStore
 from vaultforge.operators.vault import (
     hub_rows,
@@ -64,19 +65,16 @@ def landing_stream(spark: SparkSession, feed_dir: str, files_per_batch: int = 1)
 
 
 def first_deliveries(batch: DataFrame, tables: BatchTables, batch_id: int) -> DataFrame:
-    """The batch's deliveries whose file name no earlier batch processed.
+    """The batch's deliveries that no earlier batch processed, known by target and file name.
 
-    A name delivered twice within the batch keeps its first delivery.
-    The names are recorded in ``processed_files``.
+    What is delivered twice within the batch keeps its first delivery.  The
+    names are recorded in ``processed_files``.
     """
+    key = ["target", "file_name"]
     seen = tables.before("processed_files", batch_id)
-    fresh = batch if seen is None else batch.join(seen.select("file_name"), "file_name", "left_anti")
-    first = fresh.groupBy("file_name").agg(F.min(F.struct("delivered_at", "target")).alias("_k"))
-    keep = fresh.join(
-        first.select("file_name", F.col("_k.delivered_at").alias("delivered_at"), F.col("_k.target").alias("target")),
-        ["file_name", "delivered_at", "target"],
-        "left_semi",
-    ).dropDuplicates(["file_name"])
+    fresh = batch if seen is None else batch.join(seen.select(*key), key, "left_anti")
+    first = fresh.groupBy(*key).agg(F.min("delivered_at").alias("delivered_at"))
+    keep = fresh.join(first, [*key, "delivered_at"], "left_semi").dropDuplicates(key)
     tables.write("processed_files", keep.select("file_name", "target", "delivered_at"), batch_id)
     return keep
 
@@ -164,7 +162,11 @@ def start_dialogs_vault(
     spark: SparkSession, feed_dir: str, tables: BatchTables, checkpoint: str,
     trigger: str | None = None, ctx: RunContext = DEFAULT_CONTEXT, files_per_batch: int = 1,
 ) -> StreamingQuery:
-    """Append new message hub keys and sender and group links per delivery."""
+    """Append new message hub keys and sender and group links per delivery.
+
+    Hub rows never change, so each batch also stores the earliest time of its
+    messages; ``streamed_messages`` takes the earliest of all batches.
+    """
     spec = model.DIALOGS_FILE
     hub = model.H_DIALOGS
 
@@ -178,12 +180,24 @@ def start_dialogs_vault(
         if old is not None:
             new = new.join(old.select(hub.hk), hub.hk, "left_anti")
         tables.write(hub.table, new, batch_id)
+        tables.write("message_times", new_times(rows), batch_id)
         for link in (model.L_USER_MESSAGE, model.L_GROUPS_DIALOGS):
             _append_links(tables, rows, link, batch_id, ctx)
 
     return _start(landing_stream(spark, feed_dir, files_per_batch), batch, checkpoint, trigger)
 
 
+def new_times(messages: DataFrame) -> DataFrame:
+    """``message_id, message_ts``: the earliest time of each message that has one."""
+    return messages.where("message_id IS NOT NULL AND message_ts IS NOT NULL").groupBy("message_id").agg(F.min("message_ts").alias("message_ts"))
+
+
+def streamed_messages(tables: BatchTables) -> DataFrame:
+    """The hub rows that the stream appended, each with the earliest time of its message in any batch."""
+    hub = tables.all("h_dialogs").where(F.col(BATCH) >= 0).drop("message_ts", BATCH)
+    return hub.join(new_times(tables.all("message_times")), "message_id", "left").select("hk_message_id", "message_id", "message_ts", "load_dt", "load_src")
+
+
 def start_landing_staging(
     spark: SparkSession, feed_dir: str, tables: BatchTables, checkpoint: str, trigger: str | None = None,
     files_per_batch: int = 1,
@@ -212,18 +226,16 @@ def start_landing_staging(
 
 
 def landing_counts(tables: BatchTables) -> DataFrame:
-    """Per target: file names processed, rows loaded and records rejected."""
-    files = tables.all("processed_files").groupBy("target").agg(F.count_distinct("file_name").alias("files"))
-    parts = []
+    """Per target with a processed file: files, rows loaded and records rejected."""
+    loaded = [tables.spark.createDataFrame([], "target string, loaded long")]
     for spec in model.FILE_SPECS.values():
-        n = tables.all(spec.table).agg(F.count(F.lit(1)).alias("loaded")).select(F.lit(spec.target).alias("target"), "loaded")
-        parts.append(n)
-    loaded = parts[0]
-    for p in parts[1:]:
-        loaded = loaded.unionByName(p)
-    rej = tables.all("load_rejects").groupBy("target").agg(F.count(F.lit(1)).alias("rejected"))
-    out = files.join(loaded, "target", "left").join(rej, "target", "left").fillna(0, ["loaded", "rejected"])
-    return out.select("target", "files", "loaded", "rejected")
+        if tables.store.exists(spec.table):
+            loaded.append(tables.all(spec.table).agg(F.count(F.lit(1)).alias("loaded")).select(F.lit(spec.target).alias("target"), "loaded"))
+    known = "processed_files", "load_rejects"
+    files, refused = (tables.all(name) if tables.store.exists(name) else tables.spark.createDataFrame([], "target string, file_name string") for name in known)
+    counts = files.groupBy("target").agg(F.count_distinct("file_name").alias("files"))
+    rejected = refused.groupBy("target").agg(F.count(F.lit(1)).alias("rejected"))
+    return counts.join(union_all(loaded), "target", "left").join(rejected, "target", "left").fillna(0, ["loaded", "rejected"]).select("target", "files", "loaded", "rejected")
 
 
 def start_group_joiners(
