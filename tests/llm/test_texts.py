@@ -7,7 +7,7 @@ import numpy as np
 from sentencepiece import SentencePieceProcessor
 
 from vaultforge.llm import jobs
-from vaultforge.llm.merge_dropout import Dropout, decode_pieces, encode_pieces, merge_encoder
+from vaultforge.llm.merge_dropout import Dropout, decode_pieces, encode_pieces, kept, merge_encoder
 from vaultforge.llm.piece_counts import PieceCounter, piece_counts, vocabulary
 from vaultforge.llm.repetition import repetition_rules
 
@@ -84,11 +84,45 @@ def vocabulary_by_id(path):
     return [model.id_to_piece(i) for i in range(model.vocab_size())]
 
 
-def test_without_dropout_the_ids_are_those_of_the_library(documents):
+def encode_words(encoder, words, keys, rate):
+    """The ids of each word, encoded together."""
+    ends = np.cumsum([len(w.encode()) for w in words])
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    ids, lengths = encoder.encode(data, np.append(0, ends[:-1]), ends, np.array(keys, np.uint64), rate)
+    return [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])]
+
+
+def plain_merges(path, word, keep):
+    """Merge neighbours one by one, best piece first, then leftmost; ``keep(place, piece)`` allows a merge."""
+    model = SentencePieceProcessor(model_file=path)
+    normal = {model.id_to_piece(i): i for i in range(model.vocab_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+    parts = [(i, "▁" if c == " " else "\0" if c == "▁" else c) for i, c in enumerate(word)]
+    while True:
+        pairs = [(-model.get_score(normal[a + b]), i) for i, ((at, a), (_, b)) in enumerate(zip(parts, parts[1:])) if a + b in normal and keep(at, normal[a + b])]
+        if not pairs:
+            break
+        i = min(pairs)[1]
+        parts[i : i + 2] = [(parts[i][0], parts[i][1] + parts[i + 1][1])]
+    return [i for at, p in parts for i in ([normal[p]] if p in normal else [model.piece_to_id(f"<0x{b:02X}>") for b in word[at].encode()])]
+
+
+def test_without_dropout_the_ids_are_those_of_the_library():
+    path = jobs.tokenizer_file("piece_bpe_32k.model")
+    words = ["hello", "international", "über", "naïve", "日本語", "w123", "x" * 50, "counterrevolutionary" * 9, "a", "é"]
+    model = SentencePieceProcessor(model_file=path)
+    assert encode_words(merge_encoder(path), [" " + w for w in words], range(len(words)), 0.0) == [model.encode(w) for w in words]
+
+
+def test_merges_with_dropout_equal_plain_ones():
     path = jobs.tokenizer_file("piece_bpe_32k.model")
-    encoder, model = merge_encoder(path), SentencePieceProcessor(model_file=path)
-    for word in ["hello", "international", "über", "naïve", "日本語", "w123", "x" * 50]:
-        assert encoder.encode_chunk(b" " + word.encode())[1] == model.encode(word)
+    words = [w for t in TEXTS[:9] + [" internationally renowned" * 30, " counterrevolutionary" * 9 + "y" * 70] for w in re.findall(r"\s*\S+|\s+", t or "")]
+    words += ["".join(R.choice("abcdeé▁ 日") for _ in range(R.randrange(1, 90))) for _ in range(60)]
+    keys = [R.randrange(1 << 63) for _ in words]
+    for rate in (0.0, 0.1, 0.5, 1.0):
+        for word, key, got in zip(words, keys, encode_words(merge_encoder(path), words, keys, rate), strict=True):
+            if len(word) < 300:
+                keep = lambda at, piece: rate == 0 or bool(kept(*(np.array([x], np.uint64) for x in (key, at, piece)), rate)[0])
+                assert got == plain_merges(path, word, keep), word
 
 
 def test_dropout_varies_and_loses_nothing(documents):
@@ -113,18 +147,13 @@ def test_each_occurrence_of_a_word_has_its_own_split(documents):
 
 
 def test_the_share_of_skipped_merges_is_the_rate():
-    encoder = merge_encoder(jobs.tokenizer_file("piece_bpe_32k.model"))
-    whole = encoder.encode_chunk(b" th")  # comes up as two merges at first
-    data, n = np.frombuffer(b" th" * 20000, np.uint8), np.arange(20000)
     keys = np.random.default_rng(3).integers(0, 1 << 63, 20000).astype(np.uint64)
-    ids, lengths = encoder.encode(data, 3 * n, 3 * n + 3, keys, 0.1)
-    splits = Counter(tuple(x) for x in np.split(ids, np.cumsum(lengths)[:-1]))
-    want = Counter()
-    draws = random.Random(4)
-    for _ in n:
-        want[tuple(encoder.encode_chunk(b" th", {i for i in range(20) if draws.random() < 0.1})[1])] += 1
-    assert whole[0] >= 2 and len(splits) > 1
-    assert all(abs(splits[x] - want[x]) < 600 for x in splits | want)
+    for at, piece in ((0, 5), (1, 5), (0, 31000)):
+        skipped = ~kept(keys, np.full(20000, at), np.full(20000, piece), 0.1)
+        assert abs(skipped.mean() - 0.1) < 0.01
+    path = jobs.tokenizer_file("piece_bpe_32k.model")
+    splits = Counter(map(tuple, encode_words(merge_encoder(path), [" th"] * 20000, keys, 0.1)))
+    assert len(splits) > 2 and 0.75 < splits.most_common(1)[0][1] / 20000 < 0.95
 
 
 def test_digests_and_empty_tables(documents, spark, folder_of):
