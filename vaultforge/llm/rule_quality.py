@@ -28,11 +28,16 @@ Rule = tuple[tuple[str, str, float], ...]
 CHARACTERS = {"upper": "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "digits": "0123456789", "symbols": "#*$%&<>", "bars": "|", "shouts": "!?", "stops": ".,", "blanks": " \t\r\n"}
 
 
-def statistics(text: Column) -> dict[str, Column]:
-    """Numbers about a text: length, character shares, word length, repeated words and lines."""
+def parts(text: Column) -> Column:
+    """A text with its words and lines, so that it is split once however many statistics read them."""
     text = F.coalesce(text, F.lit(""))
+    return F.struct(text.alias("text"), F.split(text, r"[ \t\r\n]+").alias("words"), F.split(text, "\n").alias("lines"))
+
+
+def statistics(of: Column) -> dict[str, Column]:
+    """Numbers about the ``parts`` of a text: length, character shares, word length, repeated words and lines."""
+    text, words, lines = of["text"], of["words"], of["lines"]
     size = F.greatest(F.length(text), F.lit(1))
-    words, lines = F.split(text, r"[ \t\r\n]+"), F.split(text, "\n")
     shares = {name: F.lit(1.0) - F.length(F.translate(text, chars, "")) / size for name, chars in CHARACTERS.items()}
     return shares | {
         "length": F.length(text).cast("double"),
@@ -43,6 +48,11 @@ def statistics(text: Column) -> dict[str, Column]:
     }
 
 
+def measured(text: Column) -> Column:
+    """All statistics of a text as a struct."""
+    return F.transform(F.array(parts(text)), lambda of: F.struct(*(c.alias(n) for n, c in statistics(of).items())))[0]
+
+
 @dataclass(frozen=True)
 class RuleModel:
     """Rules with weights; the score is the logistic function of the weights of the rules that hold."""
@@ -52,9 +62,8 @@ class RuleModel:
 
     def score(self, text: Column) -> Column:
         """The score of a text; its statistics are bound once, however many rules read them."""
-        measured = F.array(F.struct(*(c.alias(n) for n, c in statistics(text).items())))
         held = lambda row: [F.when(holds(rule, row.getField), w).otherwise(0.0) for rule, w in self.weights.items()]
-        return F.transform(measured, lambda row: 1 / (1 + F.exp(-reduce(add, held(row), F.lit(self.intercept)))))[0]
+        return F.transform(F.array(measured(text)), lambda row: 1 / (1 + F.exp(-reduce(add, held(row), F.lit(self.intercept)))))[0]
 
 
 def holds(rule: Rule, statistic: Callable[[str], Column] = F.col) -> Column:
@@ -75,13 +84,12 @@ def fit_rules(texts: DataFrame, trees: int = 20, depth: int = 3, penalty: float
     """Learn from ``text, label``; without both labels every text scores the share of label 1, or 0.5."""
     spark = texts.sparkSession
     path = run_dir(spark, "quality-statistics")
-    stats = statistics(F.col("text"))
-    texts.select(F.col("label").cast("double").alias("label"), *(c.alias(n) for n, c in stats.items())).write.parquet(path)
+    texts.select(F.col("label").cast("double").alias("label"), measured(F.col("text")).alias("text")).select("label", "text.*").write.parquet(path)
     table = spark.read.parquet(path)
     seen = table.agg(F.min("label"), F.max("label")).first()
     if seen[0] is None or seen[0] == seen[1]:
         return RuleModel(0.0 if seen[0] is None else (4.0 if seen[0] else -4.0), {})
-    names = list(stats)
+    names = table.drop("label").columns
     weighted = table.withColumn("weight", F.when(F.col("label") == 0, 3.0).otherwise(1.0))
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(weighted)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=2, featureSubsetStrategy="onethird", seed=7, weightCol="weight").fit(assembled)

@@ -28,9 +28,8 @@ LOOKALIKES = dict(zip("аеорсухіјѕԁһкмтвнαεορτυνικ01345
 #: Phrases in which a word that can insult does not.
 EXCEPTIONS = ("clown fish", "trash can", "trash bin", "pathetic fallacy", "idiot proof", "sore loser rule")
 STEM = (4, 10)
-MOST_ENTRIES = 5000
-#: Words added to every text's length, so that one match in a short text weighs less than several.
-EXTRA_WORDS = 50
+#: Words that may be added to every text's length, so that one match in a short text weighs less than several.
+EXTRA_WORDS = (5, 10, 20, 50, 100, 200, 500)
 #: Share of an entry's texts that have label 1, as the test against chance assumes, and the least such texts.
 PURITY = 0.8
 LEAST_TEXTS = 3
@@ -63,6 +62,10 @@ def fold(text: str | None) -> str:
     return " " + unicodedata.normalize("NFC", text or "").translate(FOLDS)
 
 
+def density(weight, words, extra: int):
+    return np.log1p(1000 * weight / (extra + words))
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Folded word starts with weights, and the line that turns weight per word into a score."""
@@ -71,6 +74,7 @@ class Lexicon:
     exceptions: tuple[str, ...] = EXCEPTIONS
     slope: float = 1.0
     intercept: float = -4.0
+    extra_words: int = 50
 
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
@@ -90,9 +94,13 @@ class Lexicon:
         exempt = [(a, b) for a, b, _, weight in hits if not weight]
         return [(entry, weight) for a, b, entry, weight in hits if weight and not any(x <= a and b <= y for x, y in exempt)]
 
+    def load(self, automaton: ahocorasick.Automaton, folded: str) -> tuple[float, int]:
+        """The matched weight and the number of words."""
+        return sum(w for _, w in self.matches(automaton, folded)), len(folded.split())
+
     def density(self, automaton: ahocorasick.Automaton, folded: str) -> float:
-        """Log of the matched weight per thousand words, with ``EXTRA_WORDS`` added to the text's own."""
-        return math.log1p(1000 * sum(w for _, w in self.matches(automaton, folded)) / (EXTRA_WORDS + len(folded.split())))
+        """Log of the matched weight per thousand words, with ``extra_words`` added to the text's own."""
+        return float(density(*self.load(automaton, folded), self.extra_words))
 
     def score(self, density: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.intercept + self.slope * density, -50, 50)))
@@ -109,6 +117,30 @@ def logistic_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(line[0]), float(line[1])
 
 
+def fit_line(weight: np.ndarray, words: np.ndarray, label: np.ndarray) -> tuple[float, float, int]:
+    """Slope, intercept and extra words of the score, from texts with a match.
+
+    One text without a match joins them, since more cannot tell how many
+    matches it takes.  The extra words are those that predict best in five
+    turns of fitting four fifths of the texts and judging the rest.
+    """
+    order = np.lexsort((label, words, weight))
+    weight, words, label = (np.append(x[order], 0) for x in (weight, words, label))
+    fold = np.arange(len(label)) % 5
+
+    def loss(extra: int) -> float:
+        x, total = density(weight, words, extra), 0.0
+        for k in range(5):
+            slope, intercept = logistic_line(x[fold != k], label[fold != k])
+            sign, at = np.where(label[fold == k] == 1, -1, 1), intercept + slope * x[fold == k]
+            errors = np.logaddexp(0, sign * at)
+            total += sum(errors[sign == s].sum() / max((label == (s < 0)).sum(), 1) for s in (-1, 1))  # both labels weigh the same
+        return total
+
+    extra = min(EXTRA_WORDS, key=loss)
+    return *logistic_line(density(weight, words, extra), label), extra
+
+
 def apart(stems: Iterable[str]) -> list[str]:
     """The stems that neither start nor continue an earlier one."""
     kept: list[str] = []
@@ -125,9 +157,8 @@ def learn_lexicon(texts: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) ->
     nothing.  A stem is kept if its words stand in texts of label 1 far more
     often than chance would put them there; of stems that start alike, the one
     with the most evidence stands for all.  Weights are log ratios of an
-    entry's matches per text between the labels.  The score's line is fitted to
-    texts with a match and one text without, since more of those cannot tell
-    how many matches it takes.  Without both labels the lexicon is empty.
+    entry's matches per text between the labels.  Without both labels the
+    lexicon is empty.
     """
     spark = texts.sparkSession
     path = run_dir(spark, "toxicity-texts")
@@ -148,7 +179,7 @@ def learn_lexicon(texts: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) ->
     enough = math.log(max(total, 100)) + 4
     evidence = gain * F.col("bad") - abs(loss) * (F.col("all") - F.col("bad"))
     found = stems.groupBy("stem").agg(F.sum("bad").alias("bad"), F.sum("all").alias("all")).where(evidence >= enough)
-    best = found.orderBy(F.desc(evidence), F.desc(F.length("stem")), "stem").limit(MOST_ENTRIES).collect()
+    best = found.orderBy(F.desc(evidence), F.desc(F.length("stem")), "stem").collect()
     candidates = Lexicon(dict.fromkeys(apart(r.stem for r in best), 1.0), exceptions)
 
     def match(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,18 +192,25 @@ def learn_lexicon(texts: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) ->
     met = rows.mapInPandas(match, "entry string, label long, hits long").groupBy("entry").agg(*sums).collect()
     odds = {r.entry: math.log((r.bad + 0.5) / (toxic + 1)) - math.log((r["all"] - r.bad + 0.5) / (total - toxic + 1)) for r in met if r.texts >= LEAST_TEXTS}
     lexicon = Lexicon({e: w for e, w in odds.items() if w > 0}, exceptions)
-    learnt = rows.select("label", densities(lexicon, folded=True)("text").alias("density")).where("density > 0").toPandas()
-    slope, intercept = logistic_line(np.append(learnt["density"], 0.0), np.append(learnt["label"], 0))
-    return Lexicon(lexicon.weights, exceptions, slope, intercept)
+
+    def load(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        automaton = lexicon.automaton()
+        for frame in frames:
+            loads = [(*lexicon.load(automaton, text), label) for text, label in zip(frame["text"], frame["label"], strict=True)]
+            yield pd.DataFrame([x for x in loads if x[0] > 0], columns=["weight", "words", "label"])
+
+    learnt = rows.mapInPandas(load, "weight double, words long, label long").toPandas()
+    slope, intercept, extra = fit_line(*(learnt[c].to_numpy() for c in ("weight", "words", "label")))
+    return Lexicon(lexicon.weights, exceptions, slope, intercept, extra)
 
 
-def densities(lexicon: Lexicon, folded: bool = False):
+def densities(lexicon: Lexicon):
     """A column function for the weight density of texts."""
 
     def measure(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
         automaton = lexicon.automaton()
         for column in columns:
-            yield pd.Series([lexicon.density(automaton, text if folded else fold(text)) for text in column], dtype=float)
+            yield pd.Series([lexicon.density(automaton, fold(text)) for text in column], dtype=float)
 
     measure.__annotations__ = {"columns": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return F.pandas_udf(measure, "double")
