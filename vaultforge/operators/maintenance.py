@@ -3,8 +3,10 @@
 Parquet tables have no ``MERGE``, ``DELETE`` or atomic partition exchange,
 so each operation is a staged rewrite: the new contents are written first,
 then the affected partitions are replaced with dynamic partition overwrite,
-and partitions the new contents leave empty are removed explicitly.  A
-single writer per table is assumed.
+and partitions the new contents leave empty are removed explicitly.  What is
+staged stays, so an operation that was stopped can be called again with the
+same stage folder and finishes what is left.  A single writer per table is
+assumed.
 """
 
 from __future__ import annotations
@@ -56,15 +58,19 @@ def write_by_day(df: DataFrame, path: str, ts: str, part: str = "part_day", sort
     """
     out = df.withColumn(part, F.to_date(ts))
     keys = [part, *sort]
-    out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    out.write.mode("overwrite").partitionBy(part).parquet(path)
+    write_parts(out.repartitionByRange(*keys).sortWithinPartitions(*keys), path, part)
+
+
+def write_parts(df: DataFrame, path: str, part: str) -> None:
+    """Write a table partitioned by ``part`` that can be read even without rows."""
+    df.write.mode("overwrite").partitionBy(part).parquet(path)
+    if not partition_dirs(df.sparkSession, path, part):
+        keep_schema(df, path, part)
 
 
 def clone_empty(spark: SparkSession, src: str, dst: str, part: str) -> None:
     """Create an empty table with the schema and partition column of ``src``."""
-    df = spark.read.parquet(src)
-    spark.createDataFrame([], df.schema).write.mode("overwrite").partitionBy(part).parquet(dst)
-    keep_schema(df, dst, part)
+    write_parts(read_by_day(spark, src, part).limit(0), dst, part)
 
 
 def keep_schema(like: DataFrame, path: str, part: str) -> None:
@@ -83,29 +89,53 @@ def _day_values(df: DataFrame, part: str) -> set[str]:
     return {str(r[0]) for r in df.select(part).distinct().collect() if r[0] is not None}
 
 
+def marked(spark: SparkSession, path: str, name: str) -> bool:
+    """Whether a step of an operation is done, by its marker in the stage folder."""
+    fs, p = _fs(spark, f"{path}/_{name}")
+    return fs.exists(p)
+
+
+def mark(spark: SparkSession, path: str, name: str) -> None:
+    fs, p = _fs(spark, f"{path}/_{name}")
+    fs.create(p, True).close()
+
+
+def replace_parts(spark: SparkSession, target: str, staged: str, like: DataFrame, part: str, old: set[str]) -> None:
+    """Put the staged partitions into a table in place of its ``old`` ones; doing it again changes nothing.
+
+    Dynamic overwrite leaves a partition alone when the new data has no rows
+    for it, so those are removed afterwards.
+    """
+    rows = spark.read.schema(like.schema).parquet(staged)
+    new = _day_values(rows, part)
+    if new:
+        rows.select(*like.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(target)
+    else:
+        keep_schema(like, target, part)
+    drop_partitions(spark, target, part, sorted(old - new))
+
+
 def swap_range(spark: SparkSession, a: str, b: str, part: str, lo: dt.date, hi: dt.date, stage: str) -> None:
     """Exchange the day partitions ``lo``..``hi`` (inclusive) of two like tables.
 
-    Both slices are copied to ``stage`` before either table is touched; the
-    staged copies stay until both overwrites finish.  Days present on only
-    one side are removed from it afterwards, since dynamic overwrite leaves
-    a partition alone when the new data has no rows for it.  Swapping the
-    same range twice restores both tables.
+    Both slices are copied to ``stage`` before either table is touched, and a
+    marker tells when they are complete.  If the exchange is stopped after
+    that, calling it again with the same ``stage`` finishes it; once finished,
+    it does nothing.  Swapping the range again in another ``stage`` restores
+    both tables.
     """
+    if marked(spark, stage, "swapped"):
+        return
     in_range = (F.col(part) >= F.lit(lo)) & (F.col(part) <= F.lit(hi))
-    ta, tb = read_by_day(spark, a, part), read_by_day(spark, b, part)
-    ta.where(in_range).write.mode("overwrite").partitionBy(part).parquet(f"{stage}/a")
-    tb.where(in_range).write.mode("overwrite").partitionBy(part).parquet(f"{stage}/b")
-    sa, sb = spark.read.schema(ta.schema).parquet(f"{stage}/a"), spark.read.schema(tb.schema).parquet(f"{stage}/b")
-    days_a, days_b = _day_values(sa, part), _day_values(sb, part)
-    for target, new, old_days, new_days in ((a, sb, days_a, days_b), (b, sa, days_b, days_a)):
-        if new_days:
-            new.select(*ta.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                part
-            ).parquet(target)
-        else:
-            keep_schema(ta, target, part)
-        drop_partitions(spark, target, part, sorted(old_days - new_days))
+    tables = {side: read_by_day(spark, path, part) for side, path in (("a", a), ("b", b))}
+    if not marked(spark, stage, "staged"):
+        for side, table in tables.items():
+            write_parts(table.where(in_range), f"{stage}/{side}", part)
+        mark(spark, stage, "staged")
+    days = {side: _day_values(spark.read.schema(table.schema).parquet(f"{stage}/{side}"), part) for side, table in tables.items()}
+    replace_parts(spark, a, f"{stage}/b", tables["a"], part, days["a"])
+    replace_parts(spark, b, f"{stage}/a", tables["b"], part, days["b"])
+    mark(spark, stage, "swapped")
 
 
 def tier_of(d: Column, as_of: dt.date, years: int = 2, months: int = 3) -> tuple[Column, Column]:
@@ -140,11 +170,37 @@ def compact_by_tier(df: DataFrame, ts: str, path: str, as_of: dt.date, years: in
     column), so compacting the output again with the same clock writes the
     same partitions.
     """
-    base = df.drop("tier_date", "tier_kind") if "tier_date" in df.columns else df
+    write_parts(in_tiers(df, ts, as_of, years, months), path, "tier_date")
+
+
+def in_tiers(df: DataFrame, ts: str, as_of: dt.date, years: int, months: int) -> DataFrame:
+    """The rows with their ``tier_date`` and ``tier_kind``, sorted for a write by tier."""
     tier_date, kind = tier_of(F.to_date(ts), as_of, years, months)
-    out = base.withColumn("tier_date", tier_date).withColumn("tier_kind", kind)
-    out = out.repartitionByRange("tier_date", ts).sortWithinPartitions("tier_date", ts)
-    out.write.mode("overwrite").partitionBy("tier_date").parquet(path)
+    out = df.drop("tier_date", "tier_kind").withColumn("tier_date", tier_date).withColumn("tier_kind", kind)
+    return out.repartitionByRange("tier_date", ts).sortWithinPartitions("tier_date", ts)
+
+
+def advance_tiers(spark: SparkSession, path: str, ts: str, as_of: dt.date, stage: str, years: int = 2, months: int = 3) -> list[dt.date]:
+    """Bring a table that ``compact_by_tier`` wrote up to a later date; return the partitions rewritten.
+
+    Only partitions whose age class has changed are read and merged into
+    larger ones; the files of all others stay as they are.  A call that was
+    stopped is finished by another with the same ``stage``.
+    """
+    table = read_by_day(spark, path, "tier_date")
+    if not marked(spark, stage, "staged"):
+        tier_date, kind = tier_of(F.col("tier_date"), as_of, years, months)
+        kept = (F.col("tier_kind") == "month") & (kind != "year")  # its first day alone could still be recent
+        moved = table.select("tier_date", "tier_kind").distinct().where(~kept & ((kind != F.col("tier_kind")) | (tier_date != F.col("tier_date"))))
+        dates = [r.tier_date for r in moved.select("tier_date").collect()]
+        write_parts(in_tiers(table.where(F.col("tier_date").isin(dates)), ts, as_of, years, months), f"{stage}/rows", "tier_date")
+        spark.createDataFrame([(d,) for d in dates], "tier_date date").write.mode("overwrite").parquet(f"{stage}/dates")
+        mark(spark, stage, "staged")
+    old = sorted(r.tier_date for r in spark.read.parquet(f"{stage}/dates").collect())
+    if old and not marked(spark, stage, "advanced"):
+        replace_parts(spark, path, f"{stage}/rows", table, "tier_date", set(map(str, old)))
+    mark(spark, stage, "advanced")
+    return old
 
 
 def changed(old: Sequence[Column], new: Sequence[Column], null_safe: bool) -> Column:

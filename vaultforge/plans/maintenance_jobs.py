@@ -11,6 +11,7 @@ from vaultforge import model
 from vaultforge.context import DEFAULT_CONTEXT, RunContext, run_dir
 from vaultforge.functions import shift_months
 from vaultforge.operators.maintenance import (
+    advance_tiers,
     clone_empty,
     compact_by_tier,
     read_by_day,
@@ -29,7 +30,7 @@ def dialogs_day_partitioned_write_job(spark: SparkSession, folder: str) -> DataF
     """Write dialogs by day of message_ts, sorted by sender and time; report per partition."""
     path = f"{run_dir(spark, 'dialogs_by_day')}/dialogs"
     write_by_day(read_table(spark, folder, model.DIALOGS), path, "message_ts", PART, ["message_from", "message_ts"])
-    back = spark.read.parquet(path)
+    back = read_by_day(spark, path, PART)
     return back.groupBy(PART).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min("message_ts").alias("min_ts"),
@@ -56,7 +57,7 @@ def dialogs_partition_swap_job(spark: SparkSession, folder: str) -> DataFrame:
     swap_range(spark, f"{base}/a", f"{base}/b", PART, SWAP_FROM, SWAP_TO, f"{base}/_stage")
     parts = []
     for side in ("a", "b"):
-        t = spark.read.parquet(f"{base}/{side}")
+        t = read_by_day(spark, f"{base}/{side}", PART)
         parts.append(
             t.groupBy(PART).agg(
                 F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("message_type").isNull()).alias("null_types")
@@ -85,7 +86,7 @@ def repair_recent(spark: SparkSession, dialogs: DataFrame, base: str, ctx: RunCo
     current = read_by_day(spark, table, PART)
     window_rows = fill_types(current.where(in_window))
     window_rows.select(*current.columns).write.mode("append").partitionBy(PART).parquet(clone)
-    assert_none(spark.read.parquet(clone), F.col("message_type").isNull(), "clone still has NULL message types")
+    assert_none(read_by_day(spark, clone, PART), F.col("message_type").isNull(), "clone still has NULL message types")
     days = current.where(in_window).agg(F.min(PART), F.max(PART)).first()
     if days[0] is not None:
         swap_range(spark, table, clone, PART, *days, f"{base}/_stage")
@@ -102,8 +103,21 @@ def age_tier_compaction_job(spark: SparkSession, folder: str, ctx: RunContext =
     """Rewrite dialogs partitioned by age tier; report rows per tier."""
     path = f"{run_dir(spark, 'dialogs_tiers')}/dialogs"
     compact_by_tier(read_table(spark, folder, model.DIALOGS), "message_ts", path, ctx.as_of.date())
-    back = spark.read.parquet(path)
-    return back.groupBy("tier_date", "tier_kind").agg(F.count(F.lit(1)).alias("n_rows"))
+    return tier_counts(spark, path)
+
+
+def tier_counts(spark: SparkSession, path: str) -> DataFrame:
+    return read_by_day(spark, path, "tier_date").groupBy("tier_date", "tier_kind").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def age_tier_advance_job(spark: SparkSession, folder: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:
+    """Tier dialogs as of three months ago, then merge only what has aged since; report rows per tier."""
+    base = run_dir(spark, "dialogs_tiers")
+    before = shift_months(F.lit(ctx.as_of), -3).cast("date")
+    earlier = spark.range(1).select(before).first()[0]
+    compact_by_tier(read_table(spark, folder, model.DIALOGS), "message_ts", f"{base}/dialogs", earlier)
+    advance_tiers(spark, f"{base}/dialogs", "message_ts", ctx.as_of.date(), f"{base}/stage")
+    return tier_counts(spark, f"{base}/dialogs")
 
 
 MEMBER_COLUMNS = ["age", "gender", "email"]
