@@ -23,13 +23,16 @@ def message_type_infer(st: Staging) -> DataFrame:
 
     A decision tree over text shape (length, words, URL, digits) is trained
     on typed messages outside the hold-out; every distinct message id gets
-    one prediction from one of its texts (the smallest, NULL allowed).
+    one prediction from one of its texts (the smallest, NULL allowed).  Without
+    typed messages to learn from, all predictions are NULL.
     """
     d = st.dialogs.where(F.col("message_id").isNotNull())
     typed = d.where(F.col("message_type").isin(*MESSAGE_TYPES))
     train = typed.where(F.col("message_id") % HOLDOUT_MODULUS != 0)
-    model, _ = fit_type_classifier(train, "message", "message_type")
     per_id = d.groupBy("message_id").agg(F.min("message").alias("message"))
+    if train.isEmpty():
+        return per_id.select("message_id", F.lit(None).cast("string").alias("predicted_type"))
+    model, _ = fit_type_classifier(train, "message", "message_type")
     scored = predict_types(model, per_id, "message", ["message_id"])
     return scored.select("message_id", F.col("predicted").alias("predicted_type"))
 

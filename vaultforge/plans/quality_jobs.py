@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultforge import model
@@ -158,49 +160,55 @@ def dialog_null_violations(st: Staging) -> DataFrame:
     return null_violations(st.dialogs, REQUIRED_DIALOG_COLUMNS)
 
 
+def any_of(conditions: list[Column]) -> Column:
+    """True where one of the conditions is true, false where none is."""
+    return reduce(or_, (F.coalesce(c, F.lit(False)) for c in conditions), F.lit(False))
+
+
+def table_violations(name: str, df: DataFrame, key: str | None, parents: list[tuple[str, DataFrame]], rules: dict, required: tuple) -> DataFrame:
+    """Rows of one table that break its constraints, counted by kind in one scan.
+
+    Rows with equal key and references are first counted together, with how
+    many of them break a check or lack a required value.  Keys and references
+    are then judged on those counts alone.
+    """
+    columns = list(dict.fromkeys([*([key] if key else []), *(column for column, _ in parents)]))
+    broken = any_of([~rule for rule in rules.values()]), any_of([F.col(c).isNull() for c in required])
+    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_rows"), *(F.count_if(b).alias(f"broken_{i}") for i, b in enumerate(broken)))
+    orphan = []
+    for i, (column, ids) in enumerate(parents):
+        groups = groups.join(ids.select(F.col("id").alias(column), F.lit(True).alias(f"known_{i}")), column, "left")
+        orphan.append(F.col(column).isNotNull() & F.col(f"known_{i}").isNull())
+    groups = groups.withColumn("orphans", F.when(any_of(orphan), F.col("n_rows")).otherwise(0))
+    counted = ["n_rows", "broken_0", "broken_1", "orphans"]
+    if key:
+        groups = groups.groupBy(key).agg(*(F.sum(c).alias(c) for c in counted))
+        counted.append("repeated")
+        groups = groups.withColumn("repeated", F.when(F.col(key).isNull() | (F.col("n_rows") > 1), F.col("n_rows")).otherwise(0))
+    kinds = {"primary_key": "repeated" if key else None, "foreign_key": "orphans" if parents else None, "check": "broken_0" if rules else None, "not_null": "broken_1" if required else None}
+    kinds = {kind: column for kind, column in kinds.items() if column}
+    totals = groups.agg(*(F.coalesce(F.sum(column), F.lit(0)).alias(kind) for kind, column in kinds.items()))
+    return totals.unpivot([], list(kinds), "kind", "violating_rows").select("kind", F.lit(name).alias("table_name"), "violating_rows")
+
+
 def staging_quality_report(st: Staging) -> DataFrame:
-    """One scorecard row per check kind and table: rows violating it, 0 included."""
-    parts = []
-    for name, (df, key) in primary_keys(st).items():
-        v = pk_violations(df, key).agg(F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("violating_rows"))
-        parts.append(v.select(F.lit("primary_key").alias("kind"), F.lit(name).alias("table_name"), "violating_rows"))
-    by_table: dict[str, list] = {}
-    for fk, table, child, col, parent, pcol in foreign_keys(st):
-        by_table.setdefault(table, []).append((child, col, parent, pcol))
-    for table, fks in by_table.items():
-        rows = fks[0][0]
-        flags = []
-        for i, (_, col, parent, pcol) in enumerate(fks):
-            keys = parent.select(F.col(pcol).alias(col)).where(F.col(col).isNotNull()).distinct().withColumn(f"_ok{i}", F.lit(True))
-            rows = rows.join(broadcast_if_small(keys), col, "left")
-            flags.append(F.col(col).isNotNull() & F.col(f"_ok{i}").isNull())
-        bad = flags[0]
-        for f in flags[1:]:
-            bad = bad | f
-        parts.append(
-            rows.agg(F.count_if(bad).alias("violating_rows")).select(
-                F.lit("foreign_key").alias("kind"), F.lit(table).alias("table_name"), "violating_rows"
-            )
-        )
-    for table, df, _, rules in check_rules(st):
-        bad = None
-        for cond in rules.values():
-            b = ~F.coalesce(cond, F.lit(True))
-            bad = b if bad is None else bad | b
-        parts.append(
-            df.agg(F.count_if(bad).alias("violating_rows")).select(
-                F.lit("check").alias("kind"), F.lit(table).alias("table_name"), "violating_rows"
-            )
-        )
-    any_null = None
-    for c in REQUIRED_DIALOG_COLUMNS:
-        any_null = F.col(c).isNull() if any_null is None else any_null | F.col(c).isNull()
-    parts.append(
-        st.dialogs.agg(F.count_if(any_null).alias("violating_rows")).select(
-            F.lit("not_null").alias("kind"), F.lit(model.DIALOGS).alias("table_name"), "violating_rows"
-        )
-    )
-    return union_all(parts)
+    """One scorecard row per check kind and table: rows violating it, 0 included.
+
+    Each table is scanned once for all its constraints.  The ids of users and
+    groups are gathered once for all references to them.
+    """
+    keys = primary_keys(st)
+    rules = {table: found for table, _, _, found in check_rules(st)}
+    ids = {id(parent): broadcast_if_small(parent.select("id").where("id IS NOT NULL").distinct()) for parent in (st.users, st.groups)}
+    parents: dict[str, list] = {}
+    for _, table, _, column, parent, _ in foreign_keys(st):
+        parents.setdefault(table, []).append((column, ids[id(parent)]))
+    required = {model.DIALOGS: REQUIRED_DIALOG_COLUMNS}
+    tables = {name: df for name, df in st.by_name().items() if name in keys or name in parents}
+    return union_all([
+        table_violations(name, df, keys[name][1] if name in keys else None, parents.get(name, []), rules.get(name, {}), required.get(name, ()))
+        for name, df in tables.items()
+    ])
 
 
 # Query entry points: (spark, folder) -> DataFrame.

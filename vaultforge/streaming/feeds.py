@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vaultforge import model
 from vaultforge.context import DEFAULT_CONTEXT, RunContext
+from vaultforge.operators.maintenance import partition_dirs
 from vaultforge.operators.quality import union_all
 from vaultforge.operators.tables import TableStore
 from vaultforge.operators.vault import (
@@ -21,6 +22,8 @@ from vaultforge.operators.vault import (
 from vaultforge.sources.landing import LANDING_SCHEMA, good_rows, parse_records, rejects, split_records
 
 BATCH = "batch_id"
+#: The batch that holds a table's schema and no rows.
+NO_BATCH = -2
 # A scheduled stream wakes every 30 minutes, as the deliveries do.
 REFRESH_PERIOD = "30 minutes"
 
@@ -40,6 +43,8 @@ class BatchTables:
             .partitionBy(BATCH)
             .parquet(self.store.path(name))
         )
+        if not partition_dirs(self.spark, self.store.path(name), BATCH):  # so that a table can be read before it has rows
+            df.limit(0).write.mode("append").parquet(f"{self.store.path(name)}/{BATCH}={NO_BATCH}")
 
     def seed(self, name: str, df: DataFrame) -> None:
         """Start state, stored as batch -1."""
