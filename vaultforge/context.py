@@ -15,18 +15,20 @@ class RunContext:
 
     ``load_dt`` and ``load_src`` are written on every vault row; ``as_of`` is
     the clock that relative windows (last three years, last four months,
-    age tiers) are measured from.  Passing them in, instead of calling
+    age tiers) are measured from.  Both default to the time of the run.  Passing them in, instead of calling
     ``now()`` inside the plan, keeps reruns deterministic and lets Catalyst
     fold the literals.
     """
 
-    load_dt: dt.datetime = dt.datetime(2022, 3, 1)
+    load_dt: dt.datetime = field(default_factory=dt.datetime.now)
     load_src: str = "s3"
-    as_of: dt.datetime = dt.datetime(2022, 3, 1)
+    as_of: dt.datetime = field(default_factory=dt.datetime.now)
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
 
 
-DEFAULT_CONTEXT = RunContext()
+#: The day that the stored staging tables were taken; jobs over them measure from it unless told otherwise.
+SNAPSHOT = dt.datetime(2022, 3, 1)
+DEFAULT_CONTEXT = RunContext(load_dt=SNAPSHOT, as_of=SNAPSHOT)
 
 
 def shared_dir(spark: SparkSession) -> str:

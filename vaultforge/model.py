@@ -104,3 +104,17 @@ MEMBERS_FILE = FileSpec("members", MEMBERS, (
 
 FILE_SPECS = {s.target: s for s in (USERS_FILE, GROUPS_FILE, DIALOGS_FILE, GROUP_LOG_FILE, MEMBERS_FILE)}
 STAGING_TARGETS = ("users", "groups", "dialogs", "group_log")
+
+SQL_TYPES = {"int": "long", "ts": "timestamp_ntz", "bool": "boolean", "text": "string"}
+
+
+def vault_columns() -> dict[str, str]:
+    """The declared columns of every vault table, in build order."""
+    keys = {h.table: f"{h.hk} long, {h.bk} long, {h.ts} timestamp_ntz" for h in HUBS}
+    keys |= {l.table: ", ".join(f"{hk} long" for hk in (l.hk, *(r.hub.hk for r in l.refs))) for l in LINKS}
+    keys["s_admins"] = "hk_admin_id long, is_admin boolean, admin_from timestamp_ntz"
+    kinds = {spec.table: {f.name: SQL_TYPES[f.kind] for f in spec.fields} for spec in FILE_SPECS.values()}
+    for sat in HUB_SATELLITES:
+        keys[sat.table] = ", ".join([f"{sat.hub.hk} long", *(f"{a} {kinds[sat.source][a]}" for a in sat.attrs)])
+    keys["s_auth_history"] = f"{L_USER_GROUP_ACTIVITY.hk} long, user_id_from long, event string, event_dt timestamp_ntz"
+    return {name: f"{keys[name]}, load_dt timestamp_ntz, load_src string, load_date date" for name in VAULT_TABLES}

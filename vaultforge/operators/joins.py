@@ -9,8 +9,6 @@ into several tasks at run time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,26 +27,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if n <= max_rows else df
 
 
-def keys_of(df: DataFrame, cols: Sequence[str], rename: Sequence[str] | None = None) -> DataFrame:
-    """Distinct non-NULL key tuples of ``df``, optionally renamed."""
-    rename = list(rename or cols)
-    sel = [F.col(c).alias(r) for c, r in zip(cols, rename)]
-    out = df.select(*sel)
-    for r in rename:
-        out = out.where(F.col(r).isNotNull())
-    return out.distinct()
-
-
-def matched(df: DataFrame, parent_keys: DataFrame, on: Sequence[str] | str) -> DataFrame:
-    """Rows of ``df`` whose key is in ``parent_keys`` (``IN (subquery)``)."""
-    return df.join(parent_keys, on, "left_semi")
-
-
-def orphans(df: DataFrame, parent_keys: DataFrame, on: Sequence[str] | str) -> DataFrame:
-    """Rows of ``df`` without a parent, a NULL key included (left join + IS NULL)."""
-    return df.join(parent_keys, on, "left_anti")
-
-
 def not_in(df: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Rows where ``df[col] NOT IN (SELECT parent_col FROM parent)``.
 

@@ -25,6 +25,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
+        self.written: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
@@ -35,17 +36,32 @@ class TableStore:
         p = jvm.org.apache.hadoop.fs.Path(self.path(name))
         return p.getFileSystem(conf).exists(p)
 
-    def recreate(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    def drop(self, name: str) -> None:
+        """Remove a table, if present; only one that this store has written."""
+        if not self.exists(name):
+            return
+        if name not in self.written:
+            raise ValueError(f"{name} was not written by this store")
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+        self.written.remove(name)
+        self.schemas.pop(self.path(name), None)
+
+    def recreate(self, name: str, schema: StructType | str, partition_by: Sequence[str] = ()) -> None:
         """Replace the table with an empty one of the given schema."""
         empty = self.spark.createDataFrame([], schema)
+        self.written.add(name)
         w = empty.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
-            self.schemas[self.path(name)] = schema
+            self.schemas[self.path(name)] = empty.schema
         w.parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Append rows to the table."""
+        if not self.exists(name):
+            self.written.add(name)
         w = df.write.mode("append")
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -59,6 +75,7 @@ class TableStore:
 
     def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace the table's contents.  ``df`` must not read the same table."""
+        self.written.add(name)
         w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -74,7 +91,3 @@ class TableStore:
 def with_load_date(df: DataFrame) -> DataFrame:
     """Add the day partition column of a vault table."""
     return df.withColumn(LOAD_DATE, F.to_date("load_dt"))
-
-
-def without_load_date(df: DataFrame) -> DataFrame:
-    return df.drop(LOAD_DATE) if LOAD_DATE in df.columns else df

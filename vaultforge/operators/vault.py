@@ -193,16 +193,6 @@ def load_satellite(source: DataFrame, spec: SatSpec, ctx: RunContext) -> DataFra
     )
 
 
-def drop_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The vault table form of a loader result: business keys removed."""
-    return df.drop(*keys)
-
-
-def event_pairs(events: DataFrame, spec: LinkSpec, hubs: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Known and orphan key pairs of an event table, as ``link_pairs`` gives them."""
-    return link_pairs(events, spec, hubs)
-
-
 def load_event_satellite(
     events: DataFrame,
     known_pairs: DataFrame,

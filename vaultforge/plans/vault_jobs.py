@@ -19,6 +19,7 @@ from vaultforge import model
 from vaultforge.context import DEFAULT_CONTEXT, RunContext, run_dir
 from vaultforge.functions import hash_key
 from vaultforge.operators.joins import BROADCAST_ROWS
+from vaultforge.operators.quality import union_all
 from vaultforge.operators.tables import TableStore, with_load_date
 from vaultforge.operators.vault import (
     HubSpec,
@@ -65,6 +66,10 @@ class Vault:
             self._lookups[spec.table] = self.table(spec.table).count() <= BROADCAST_ROWS
         return self._lookups[spec.table]
 
+    def forget_sizes(self) -> None:
+        """Count hubs anew before the next lookup."""
+        self._lookups.clear()
+
     def _append_batch(self, name: str, batch: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         """Write the batch, append it without business keys, return it read back.
 
@@ -424,46 +429,35 @@ def duplicate_events_report_job(spark: SparkSession, folder: str) -> DataFrame:
 DEFAULT_BUCKETS = 16
 
 
-def vault_clustered_layout_job(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Store hubs and links bucketed by hash key and sorted by load time.
+def append_clustered(vault: Vault, database: str, base: str, buckets: int = DEFAULT_BUCKETS, tables: Mapping[str, DataFrame] | None = None) -> None:
+    """Append hub and link rows to tables bucketed by hash key and sorted by load time.
 
     Tables bucketed alike on the join key are joined without shuffling
     either side.  Links are bucketed on their first hub key, so a link joins
-    its first hub bucket-to-bucket.  Hubs also keep the day partitions.
+    its first hub bucket to bucket.  Hubs also keep the day partitions.
+    ``tables`` holds the rows to add, by default all rows of the vault.
     """
+    vault.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{base}'")
+    keys = {h.table: h.hk for h in model.HUBS} | {l.table: l.refs[0].hub.hk for l in model.LINKS}
+    rows = tables or {name: vault.table(name) for name in keys}
+    hubs = {h.table for h in model.HUBS}
+    for name, df in rows.items():
+        writer = (with_load_date(df) if name in hubs else df).write.mode("append")
+        writer = writer.partitionBy("load_date") if name in hubs else writer
+        writer.bucketBy(buckets, keys[name]).sortBy("load_dt").option("path", f"{base}/{name}").saveAsTable(f"{database}.{name}")
+
+
+def vault_clustered_layout_job(spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Store hubs and links clustered; report rows and distinct keys of each table."""
     st = Staging.read(spark, folder)
     vault = new_vault(spark, "vault_layout")
     build_hubs(vault, st)
     build_links(vault, st)
-    db = f"vaultforge_{vault.ctx.run_id}"
-    base = f"{vault.store.base}/clustered"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{base}'")
-    parts = []
-    for spec in model.HUBS:
-        df = with_load_date(vault.table(spec.table))
-        (
-            df.write.mode("overwrite")
-            .partitionBy("load_date")
-            .bucketBy(buckets, spec.hk)
-            .sortBy("load_dt")
-            .option("path", f"{base}/{spec.table}")
-            .saveAsTable(f"{db}.{spec.table}")
-        )
-        parts.append((spec.table, spec.hk))
-    for spec in model.LINKS:
-        first = spec.refs[0].hub.hk
-        (
-            vault.table(spec.table).write.mode("overwrite")
-            .bucketBy(buckets, first)
-            .sortBy("load_dt")
-            .option("path", f"{base}/{spec.table}")
-            .saveAsTable(f"{db}.{spec.table}")
-        )
-        parts.append((spec.table, spec.hk))
-    out = None
-    for name, hk in parts:
-        t = spark.table(f"{db}.{name}").agg(
-            F.count(F.lit(1)).alias("n_rows"), F.count_distinct(hk).alias("distinct_keys")
-        ).select(F.lit(name).alias("table_name"), "n_rows", "distinct_keys")
-        out = t if out is None else out.unionByName(t)
-    return out
+    database = f"vaultforge_{vault.ctx.run_id}_{uuid.uuid4().hex[:6]}"
+    append_clustered(vault, database, f"{vault.store.base}/clustered", buckets)
+    counts = [
+        spark.table(f"{database}.{spec.table}").agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(spec.hk).alias("distinct_keys"))
+        .select(F.lit(spec.table).alias("table_name"), "n_rows", "distinct_keys")
+        for spec in (*model.HUBS, *model.LINKS)
+    ]
+    return union_all(counts)
