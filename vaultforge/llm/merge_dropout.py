@@ -28,6 +28,8 @@ from vaultforge.llm.token_ids import id_bytes
 SPACE = "▁"
 #: Characters of the longest word that is merged in a matrix.
 MATRIX = 64
+#: Texts decoded together.
+TOGETHER = 256
 #: The rank of no piece.
 NONE = np.iinfo(np.int32).max
 
@@ -246,11 +248,13 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = merge_encoder(model)
         for batch in batches:
-            runs = [np.frombuffer(x or b"", "<u4") for x in batch["ids"].to_pylist()]
-            data, at = encoder.decode(np.concatenate([np.zeros(0, np.uint32), *runs]), np.cumsum([0, *map(len, runs)]))
-            raw = data.tobytes()
-            texts = pa.array([raw[a:b].decode() for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True)], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
+            texts: list[str] = []
+            for i in range(0, batch.num_rows, TOGETHER):
+                runs = [np.frombuffer(x or b"", "<u4") for x in batch["ids"].slice(i, TOGETHER).to_pylist()]
+                data, at = encoder.decode(np.concatenate([np.zeros(0, np.uint32), *runs]), np.cumsum([0, *map(len, runs)]))
+                raw = data.tobytes()
+                texts.extend(raw[a:b].decode() for a, b in zip(at[:-1].tolist(), at[1:].tolist(), strict=True))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     return encoded.mapInArrow(decode, f"{columns}, text string")
 
