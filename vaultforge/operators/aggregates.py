@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,3 +39,33 @@ def distinct_counts(
         *[F.count_if(F.col("m") == i).alias(n) for i, n in enumerate(names)]
     )
     return counts
+
+
+def cube_counts(df: DataFrame, by: Mapping[str, str], measures: Mapping[str, str]) -> DataFrame:
+    """Distinct values of several columns for every combination of dimensions, subtotals included.
+
+    ``by`` maps a name used in ``level`` to a column, ``measures`` an output
+    name to the column whose distinct values it counts.  Each value is shuffled
+    once, with the set of dimension values it occurs with.  It then adds one to
+    each subtotal that it belongs to, and those are summed before the second
+    shuffle; a plain ``cube`` with distinct counts shuffles every row once per
+    subtotal and measure.
+    """
+    columns = list(by.values())
+    levels = [[n for i, n in enumerate(by) if mask >> i & 1] for mask in range(2 ** len(by))]
+
+    def subtotals(at: Column) -> Column:
+        rows = []
+        for level in levels:
+            values = [(at[c] if n in level else F.lit(None).cast(df.schema[c].dataType)).alias(c) for n, c in by.items()]
+            rows.append(F.struct(F.lit("+".join(level) or "all").alias("level"), *values))
+        return F.array(*rows)
+
+    counted = []
+    for name, value in measures.items():
+        places = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.collect_set(F.struct(*columns)).alias("places"))
+        keys = F.array_distinct(F.flatten(F.transform("places", subtotals)))
+        counted.append(places.select(F.explode(keys).alias("at"), F.lit(name).alias("measure")))
+    rows = reduce(DataFrame.unionByName, counted)
+    sums = rows.groupBy("at").agg(*[F.count_if(F.col("measure") == name).alias(name) for name in measures])
+    return sums.select("at.*", *measures)
