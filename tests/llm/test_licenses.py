@@ -68,6 +68,13 @@ TEXTS = dict(full_texts())
         ("Licensed under the Apache License, Version 1.1", ""),
         (TEXTS["GPL-3.0"].split("END OF TERMS")[0], "GPL-3.0"),
         (TEXTS["GPL-3.0"].split("END OF TERMS")[0].replace("GNU GENERAL", "GNU AFFERO GENERAL"), "AGPL-3.0"),
+        ("// SPDX-License-Identifier: Apache-2.0\nint main() {}", "Apache-2.0"),
+        ("# SPDX-License-Identifier: MIT", "MIT"),
+        ("/* SPDX-License-Identifier: GPL-2.0-only */", "GPL-2.0"),
+        ("SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1"),
+        ("SPDX-License-Identifier: BSD-2-Clause", "BSD-2-Clause"),
+        ("SPDX-License-Identifier: CC-BY-NC-SA-4.0", "CC-BY-NC-SA-4.0"),
+        ("SPDX-License-Identifier: Apache-1.1", ""),
         ("She has a driving license and permission to use the car.", ""),
     ],
 )

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from vaultforge.llm.ngram_join import near_duplicates, one_of_each_group
+from vaultforge.llm.ngram_join import near_duplicates, one_of_each_group, sharing_prefixes, with_prefixes
 
 
 def shingles(text):
@@ -52,7 +52,24 @@ def test_empty_table(documents):
 
 def test_one_of_each_group_stays(documents):
     long = " ".join(f"w{i}" for i in range(100))
-    rows = [(5, long), (3, long + " end"), (3, long + " end"), (None, long), (8, ""), (9, None), (7, "other words")]
+    rows = [(5, long), (3, long + " end"), (3, long + " end"), (None, long), (8, ""), (9, None), (7, "other words"), (7, "quite another text")]
     kept = one_of_each_group(documents(rows))
-    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 3, 7, 8, 9]
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 3, 7, 7, 8, 9]
     assert kept.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def test_pairs_must_share_prefixes_under_every_order(spark):
+    """Similar sets always do; each order takes more of the others away."""
+    r = random.Random(5)
+    sets, alike, unlike = [], [], []
+    for i in range(0, 400, 2):
+        size, common = r.randrange(20, 200), 0.9 if i % 4 else 0.1
+        a = r.sample(range(10**9), size)
+        b = a[: round(size * common)] + r.sample(range(10**9, 2 * 10**9), size - round(size * common))
+        sets += [(i, a, size), (i + 1, b, size)]
+        similar = len(set(a) & set(b)) >= 0.8 * len(set(a) | set(b))
+        (alike if similar else unlike).append((i, i + 1))
+    prefixes = with_prefixes(spark.createDataFrame(sets, "set_id long, tokens array<long>, size int"), 80)
+    pairs = spark.createDataFrame(alike + unlike, "a long, b long")
+    one, both = ({tuple(p) for p in sharing_prefixes(pairs, x).collect()} for x in (prefixes.drop("prefix_1"), prefixes))
+    assert alike and set(alike) <= both < one < set(alike + unlike)

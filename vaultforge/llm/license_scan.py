@@ -45,7 +45,7 @@ def known_notices() -> list[tuple[str, str]]:
         for v in ("2.0", "2.5", "3.0", "4.0"):
             found.append((f"CC-{name}-{v}", f"Licensed under CC {name} {v}"))
             found.append((f"CC-{name}-{v}", f"This work is licensed under a Creative Commons {full} {v} International License"))
-    return found
+    return found + [(name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in found} | {"CC0-1.0"})]
 
 
 def full_texts() -> list[tuple[str, str]]:
@@ -62,7 +62,7 @@ ALIKE, FULL = 0.55, 0.9
 SHORT = 400
 SAME = {"licence": "license", "licenced": "licensed", "attribution": "by", "sharealike": "sa", "noncommercial": "nc", "noderivatives": "nd", "noderivs": "nd"}
 #: A notice is laid over a text where the first of these words in it stands.
-ANCHORS = {"gnu", "apache", "mit", "bsd", "isc", "mozilla", "cc", "creative", "hereby", "redistribution"}
+ANCHORS = {"spdx", "gnu", "apache", "mit", "bsd", "isc", "mozilla", "cc", "creative", "hereby", "redistribution"}
 #: Words that tell licences apart, besides the number after a word of ``BEFORE_VERSION``.
 MARKS = {"gnu", "apache", "mit", "bsd", "isc", "mozilla", "lesser", "library", "affero", "documentation", "sa", "nc", "nd", "endorse", "advertising"}
 BEFORE_VERSION = {"version", "v", "license", "bsd", "by", "sa", "nc", "nd"}
@@ -74,6 +74,9 @@ def terms(text: str) -> list[str]:
 
 
 def marks(words: list[str]) -> set[str]:
+    """The words that must be the same in a text and a template; all of them in an SPDX line."""
+    if words[:1] == ["spdx"]:
+        return set(words)
     return {w for w in words if w in MARKS} | {b for a, b in zip(words, words[1:], strict=False) if a in BEFORE_VERSION and b[0].isdigit()}
 
 

@@ -14,17 +14,20 @@ prefix is its own has no partner and leaves:
 Under the last order, each prefix token first pairs one set with the others
 that have it, and the links found merge components, in two turns.  Then all
 pairs of different components that still share a prefix token are compared.
-So a large group of near copies never becomes all its pairs, and nothing is
-sampled: the filters lose no link between components.
+Of those, only pairs that share a prefix token under each of two more orders
+have their whole sets compared.  So a large group of near copies never becomes
+all its pairs, and nothing is sampled: the filters lose no link between
+components.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultforge.context import run_dir
@@ -35,6 +38,8 @@ from vaultforge.operators.joins import broadcast_if_small
 #: Share of the hash range whose tokens an order looks at; above the prefix's share of a set.
 LOOK = 0.3
 FIRST_ORDER, SECOND_ORDER = 0x51ED270B, 0x2545F491
+#: Orders under which a pair must share prefix tokens too before its whole sets are compared.
+PAIR_ORDERS = (0x1B873593, 0x38495AB5)
 #: Orders whose first token brings near copies together.
 STAR_ORDERS = tuple(range(1, 9))
 #: Turns of merging before the full comparison, which finds whatever they leave.
@@ -191,6 +196,24 @@ def all_pairs(prefix: DataFrame, percent: int) -> DataFrame:
     return large.join(small, "token").where(near & F.expr("component_a != component_b")).select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
 
 
+def with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """``set_id`` and, for each of the pair orders, the tokens of its prefix."""
+
+    def prefix(order: int) -> Column:
+        drawn = F.array_sort(F.transform("tokens", lambda t: F.struct(F.xxhash64(t, F.lit(order)).alias("draw"), t.alias("token"))))
+        return F.slice(drawn, F.lit(1), prefix_length(F.col("size"), percent).cast("int"))["token"]
+
+    return sets.select("set_id", *(prefix(order).alias(f"prefix_{i}") for i, order in enumerate(PAIR_ORDERS)))
+
+
+def sharing_prefixes(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` that share a prefix token under every pair order."""
+    names = [c for c in prefixes.columns if c != "set_id"]
+    of_a, of_b = (prefixes.select(F.col("set_id").alias(k), *(F.col(c).alias(f"{c}_{k}") for c in names)) for k in ("a", "b"))
+    shared = [F.arrays_overlap(f"{c}_a", f"{c}_b") for c in names]
+    return pairs.join(of_a, "a").join(of_b, "b").where(reduce(Column.__and__, shared)).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose sets of n-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -223,7 +246,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
         links = spanning_links(merged).unionByName(verified(leader_pairs(prefix, turn), rest, percent))
         merged = connected_components(links, "a", "b")
         prefix = with_component(prefix.drop("component"), merged)
-    links = spanning_links(merged).unionByName(verified(all_pairs(prefix, percent), rest, percent))
+    candidates = sharing_prefixes(all_pairs(prefix, percent), stored("prefixes", with_prefixes(rest, percent)))
+    links = spanning_links(merged).unionByName(verified(candidates, rest, percent))
 
     components = with_component(classes.select("set_id", "doc_id"), connected_components(links, "a", "b"))
     smallest = components.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -235,12 +259,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents without their near copies: of each component the one with the smallest ``doc_id`` stays.
 
-    A document without a ``doc_id`` stays; of rows that share one, one stays.
+    A document without a ``doc_id`` stays.  Rows that share one stay together,
+    but for repeated texts, so that no text without a copy is lost.
     """
     named = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
     kept = docs.join(named, "doc_id", "left_semi")
     if not docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty():
-        kept = kept.dropDuplicates(["doc_id"])
+        kept = kept.dropDuplicates(["doc_id", "text"])
     return kept.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
