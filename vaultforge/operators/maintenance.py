@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, IntegerType, StructField, StructType
 
 from vaultforge.functions import month_diff
 
@@ -81,11 +81,16 @@ def keep_schema(like: DataFrame, path: str, part: str) -> None:
 
 def read_by_day(spark: SparkSession, path: str, part: str) -> DataFrame:
     """A table partitioned by day; the day is a date even where no row has one."""
+    return read_parts(spark, path, part, DateType())
+
+
+def read_parts(spark: SparkSession, path: str, part: str, kind: DataType) -> DataFrame:
+    """A partitioned table whose partition column has the given type even without rows."""
     found = spark.read.parquet(path).schema
-    return spark.read.schema(StructType([StructField(part, DateType()) if f.name == part else f for f in found])).parquet(path)
+    return spark.read.schema(StructType([StructField(part, kind) if f.name == part else f for f in found])).parquet(path)
 
 
-def _day_values(df: DataFrame, part: str) -> set[str]:
+def _part_values(df: DataFrame, part: str) -> set[str]:
     return {str(r[0]) for r in df.select(part).distinct().collect() if r[0] is not None}
 
 
@@ -107,7 +112,7 @@ def replace_parts(spark: SparkSession, target: str, staged: str, like: DataFrame
     for it, so those are removed afterwards.
     """
     rows = spark.read.schema(like.schema).parquet(staged)
-    new = _day_values(rows, part)
+    new = _part_values(rows, part)
     if new:
         rows.select(*like.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(target)
     else:
@@ -132,7 +137,7 @@ def swap_range(spark: SparkSession, a: str, b: str, part: str, lo: dt.date, hi:
         for side, table in tables.items():
             write_parts(table.where(in_range), f"{stage}/{side}", part)
         mark(spark, stage, "staged")
-    days = {side: _day_values(spark.read.schema(table.schema).parquet(f"{stage}/{side}"), part) for side, table in tables.items()}
+    days = {side: _part_values(spark.read.schema(table.schema).parquet(f"{stage}/{side}"), part) for side, table in tables.items()}
     replace_parts(spark, a, f"{stage}/b", tables["a"], part, days["a"])
     replace_parts(spark, b, f"{stage}/a", tables["b"], part, days["b"])
     mark(spark, stage, "swapped")
@@ -223,6 +228,14 @@ class ConflictingDeltaError(ValueError):
     """A delta holds two different rows for one key."""
 
 
+def one_row_per_key(delta: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """The delta without exact repeats; different rows for one key raise ``ConflictingDeltaError``."""
+    rows = delta.select(*keys, *cols).distinct()
+    if not rows.groupBy(*keys).count().where(F.col("count") > 1).isEmpty():
+        raise ConflictingDeltaError("the delta has conflicting rows for one key")
+    return rows
+
+
 def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str], cols: Sequence[str], null_safe: bool = False) -> DataFrame:
     """Merge ``delta`` into ``target`` on ``keys``: update changed rows, insert new keys.
 
@@ -231,10 +244,7 @@ def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str], cols: Seque
     Nothing is deleted.  One full outer join on the key does both the
     update and the insert.
     """
-    d = delta.select(*keys, *cols).distinct()
-    conflicts = d.groupBy(*keys).count().where(F.col("count") > 1)
-    if not conflicts.isEmpty():
-        raise ConflictingDeltaError("the delta has conflicting rows for one key")
+    d = one_row_per_key(delta, keys, cols)
     t = target.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in cols], F.lit(True).alias("_in_t"))
     n = d.select(*keys, *[F.col(c).alias(f"_d_{c}") for c in cols], F.lit(True).alias("_in_d"))
     j = t.join(n, list(keys), "full_outer")
@@ -243,3 +253,53 @@ def upsert(target: DataFrame, delta: DataFrame, keys: Sequence[str], cols: Seque
     take_delta = (~in_t) | (in_d & diff)
     out = [F.when(take_delta, F.col(f"_d_{c}")).otherwise(F.col(f"_t_{c}")).alias(c) for c in cols]
     return j.select(*keys, *out)
+
+
+#: The partition column of a bucketed table begins with this and ends with the number of buckets.
+BUCKET_OF = "bucket_of_"
+
+
+def in_bucket(df: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
+    """The rows with the bucket of their key; one key is always in the same bucket."""
+    buckets = int(part.removeprefix(BUCKET_OF))
+    return df.withColumn(part, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+
+
+def write_buckets(df: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
+    """Write a table in key buckets, for ``upsert_buckets`` to keep current."""
+    part = f"{BUCKET_OF}{buckets}"
+    write_parts(in_bucket(df, keys, part).repartition(part), path, part)
+
+
+def read_buckets(spark: SparkSession, path: str) -> DataFrame:
+    part = next(c for c in spark.read.parquet(path).columns if c.startswith(BUCKET_OF))
+    return read_parts(spark, path, part, IntegerType())
+
+
+def upsert_buckets(
+    spark: SparkSession, path: str, delta: DataFrame, keys: Sequence[str], cols: Sequence[str], stage: str, null_safe: bool = False
+) -> list[int]:
+    """Merge ``delta`` into a table that ``write_buckets`` wrote, as ``upsert`` does; return the buckets rewritten.
+
+    Rows that change nothing are left out first, so only buckets with a changed
+    or new key are rewritten and the files of all others stay as they are.  A
+    call that was stopped is finished by another with the same ``stage``.
+    """
+    table = read_buckets(spark, path)
+    part = next(c for c in table.columns if c.startswith(BUCKET_OF))
+    if not marked(spark, stage, "staged"):
+        rows = in_bucket(one_row_per_key(delta, keys, cols), keys, part)
+        old = table.select(part, *keys, *[F.col(c).alias(f"_t_{c}") for c in cols], F.lit(True).alias("_in_t"))
+        differs = changed([F.col(f"_t_{c}") for c in cols], [F.col(c) for c in cols], null_safe)
+        news = rows.join(old, [part, *keys], "left").where(F.col("_in_t").isNull() | differs).select(part, *keys, *cols)
+        write_parts(news, f"{stage}/changes", part)
+        changes = read_parts(spark, f"{stage}/changes", part, IntegerType())
+        touched = [int(b) for b in _part_values(changes, part)]  # no more than there are buckets
+        merged = upsert(table.where(F.col(part).isin(touched)), changes, keys, cols, null_safe)
+        write_parts(in_bucket(merged, keys, part).repartition(part), f"{stage}/rows", part)
+        mark(spark, stage, "staged")
+    touched = _part_values(read_parts(spark, f"{stage}/changes", part, IntegerType()), part)
+    if touched and not marked(spark, stage, "merged"):
+        replace_parts(spark, path, f"{stage}/rows", table, part, touched)
+    mark(spark, stage, "merged")
+    return sorted(map(int, touched))

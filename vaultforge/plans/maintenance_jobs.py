@@ -14,9 +14,12 @@ from vaultforge.operators.maintenance import (
     advance_tiers,
     clone_empty,
     compact_by_tier,
+    read_buckets,
     read_by_day,
     swap_range,
     upsert,
+    upsert_buckets,
+    write_buckets,
     write_by_day,
 )
 from vaultforge.operators.quality import assert_none
@@ -139,3 +142,14 @@ members_upsert_job = _upsert_job(False)
 members_upsert_job.__doc__ = "Merge the member delta with the plain <> change test; write a new snapshot."
 members_upsert_null_safe_job = _upsert_job(True)
 members_upsert_null_safe_job.__doc__ = "Merge the member delta with a NULL-safe change test; write a new snapshot."
+
+#: Buckets of the stored member table; about as many as give files of some hundred MB.
+MEMBER_BUCKETS = 64
+
+
+def members_bucket_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the members in key buckets and merge the delta by rewriting only the buckets it changes."""
+    base = run_dir(spark, "members_buckets")
+    write_buckets(read_table(spark, folder, model.MEMBERS).select("id", *MEMBER_COLUMNS), f"{base}/members", ["id"], MEMBER_BUCKETS)
+    upsert_buckets(spark, f"{base}/members", read_table(spark, folder, model.MEMBERS_INC), ["id"], MEMBER_COLUMNS, f"{base}/stage")
+    return read_buckets(spark, f"{base}/members").select("id", *MEMBER_COLUMNS)
