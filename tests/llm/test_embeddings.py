@@ -45,6 +45,32 @@ def test_a_search_of_the_graph_finds_its_neighbours():
     assert len({(a, b) for a, b in zip(q.tolist(), v.tolist(), strict=True) if links[a, b]}) >= 0.98 * links.sum()
 
 
+def test_a_stored_graph_searches_like_the_built_one():
+    vectors = made_up_vectors(3000, 3)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    built = GraphIndex(vectors)
+    stored = GraphIndex.restored(vectors, built.packed())
+    assert all((a == b).all() for a, b in zip(built.layers, stored.layers, strict=True))
+    assert all((a == b).all() for a, b in zip(built.within(vectors, 0.98, 32), stored.within(vectors, 0.98, 32), strict=True))
+
+
+def test_every_probe_has_a_link_to_find():
+    lone = np.random.default_rng(4).normal(size=(5000, 64)).astype(np.float32)
+    lone /= np.linalg.norm(lone, axis=1, keepdims=True)
+    queries = embedding_copies.probes(lone, 0.98)
+    links = queries @ lone.T >= 0.98 - 1e-5
+    assert len(queries) == embedding_copies.AUDITED and links.any(1).all()
+    index = GraphIndex(lone)
+    beam = embedding_copies.wide_beam(index, queries, 0.98 - 1e-5, 1)
+    assert len(index.within(queries, 0.98 - 1e-5, beam)[0]) >= 0.99 * links.sum()
+
+
+def test_rows_that_repeat_an_id_count_as_the_least(spark):
+    rows = [(1, [1.0, 0.0], 1, ""), (2, [1.0, 0.0], 1, ""), (2, [0.0, 1.0], 1, ""), (3, [0.0, 1.0], 1, "")]
+    got = {(r.vec_id, r.component_id) for r in embedding_copies.embedding_copies(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {(1, 1), (2, 2), (3, 2)}
+
+
 def test_odd_vectors_link_with_nothing(spark):
     one, nan, inf = [1.0, 0.0], [float("nan"), 1.0], [float("inf"), 1.0]
     rows = [(1, one, 1), (2, one, 1), (3, one, None), (4, None, 1), (5, [0.0, 0.0], 1), (6, [None, 1.0], 1), (7, nan, 1), (8, inf, 1), (9, one, 2), (2, one, 1), (None, one, 1), (10, [], 1), (11, [1.0], 1)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+
 import numpy as np
 
 BATCH = 256
@@ -27,6 +29,27 @@ class GraphIndex:
                 self._insert(links, members[first : first + BATCH], first > 0, beam)
             self.layers.append(links)
 
+    def packed(self) -> bytes:
+        """The graph without its vectors, for ``restored``; a layer takes room for its members only."""
+        sizes = np.cumsum(np.bincount(self.levels)[::-1])
+        links = [layer[self.order[:size]] for layer, size in zip(self.layers, sizes, strict=True)]
+        file = io.BytesIO()
+        np.savez(file, levels=self.levels, order=self.order, sizes=sizes, links=np.concatenate(links))
+        return file.getvalue()
+
+    @classmethod
+    def restored(cls, vectors: np.ndarray, packed: bytes) -> GraphIndex:
+        """The graph that ``packed`` was made of, over the same vectors."""
+        index, stored = cls.__new__(cls), np.load(io.BytesIO(packed))
+        index.vectors, index.levels, index.order, index.layers = vectors, stored["levels"], stored["order"], []
+        sizes, members = stored["sizes"], stored["links"]
+        index.degree = members.shape[1] // 2
+        for last, size in zip(np.cumsum(sizes), sizes, strict=True):
+            links = np.full((len(vectors), members.shape[1]), -1, np.int32)
+            links[index.order[:size]] = members[last - size : last]
+            index.layers.append(links)
+        return index
+
     def _insert(self, links: np.ndarray, new: np.ndarray, started: bool, beam: int) -> None:
         among = self.vectors[new] @ self.vectors[new].T
         np.fill_diagonal(among, -2)
