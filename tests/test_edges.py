@@ -2,10 +2,13 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from vaultforge import model
 from vaultforge.context import run_dir
 from vaultforge.operators.maintenance import clone_empty, swap_range, write_by_day
 from vaultforge.operators.tables import TableStore
+from vaultforge.operators.vault import link_pairs
 from vaultforge.plans.maintenance_jobs import repair_recent
 from vaultforge.plans.marts import group_retention, sent_by_demographics
 from vaultforge.sources.landing import files_in, good_rows, join_lines, parse_records, rejects, stored_lines
@@ -72,9 +75,26 @@ def test_all_days_of_a_table_can_move_to_its_empty_clone_and_back(spark):
         assert counts() == expected
 
 
-def test_repair_leaves_a_table_without_recent_rows_as_it_is(spark):
-    old = messages(spark, dt.datetime(2021, 11, 30, 23), None)
-    assert [r.message_type for r in repair_recent(spark, old, run_dir(spark, "edges-old")).collect()] == [None, None]
+def test_repair_fills_recent_types_only_and_can_be_repeated(spark):
+    base = run_dir(spark, "edges-repair")
+
+    def repaired(name, turn):
+        return {r.message_id: r.message_type for r in repair_recent(spark, f"{base}/{name}", f"{base}/{name}-{turn}").collect()}
+
+    write_by_day(messages(spark, dt.datetime(2021, 11, 30, 23), None), f"{base}/old", "message_ts")
+    assert repaired("old", 1) == {0: None, 1: None}
     mixed = messages(spark, dt.datetime(2021, 11, 30, 23), dt.datetime(2021, 12, 1), dt.datetime(2030, 1, 1), None)
-    got = {r.message_id: r.message_type for r in repair_recent(spark, mixed, run_dir(spark, "edges-mixed")).collect()}
-    assert got == {0: None, 1: "0", 2: "0", 3: None}
+    write_by_day(mixed, f"{base}/mixed", "message_ts")
+    assert repaired("mixed", 1) == {0: None, 1: "0", 2: "0", 3: None}
+    later = messages(spark, dt.datetime(2021, 12, 1, 5)).withColumns({"message_id": F.lit(9).cast("long"), "part_day": F.to_date("message_ts")})
+    later.write.mode("append").partitionBy("part_day").parquet(f"{base}/mixed")
+    assert repaired("mixed", 2) == {0: None, 1: "0", 2: "0", 3: None, 9: "0"}
+
+
+def test_message_links_need_no_message_hub(spark):
+    rows = [(1, 10), (1, 10), (2, 99), (None, 10), (3, None)]
+    dialogs = spark.createDataFrame(rows, "message_id long, message_from long")
+    users = spark.createDataFrame([(10,)], "user_id long")
+    known, orphans = link_pairs(dialogs, model.L_USER_MESSAGE, {"h_users": users})
+    assert [(r.message_id, r.user_id) for r in known.collect()] == [(1, 10)]
+    assert {(r.message_id, r.user_id, r.missing) for r in orphans.collect()} == {(2, 99, "user_id"), (None, 10, "message_id"), (3, None, "user_id")}

@@ -50,6 +50,10 @@ class LinkSpec:
     source: str
     refs: tuple
 
+    def defines(self, ref: LinkRef) -> bool:
+        """Whether the link's own rows are those that the hub's keys come from."""
+        return ref.hub.source == self.source and ref.hub.source_key == ref.source_col
+
 
 @dataclass(frozen=True)
 class SatSpec:
@@ -118,8 +122,10 @@ def link_pairs(
     Pairs are deduplicated before any lookup, so a hot key (a bot sender, a
     busy group) reaches the lookups once per partner rather than once per
     row.  A pair is known when both keys are in their hubs; the hub key sets
-    are broadcast when counted small and shuffle-joined otherwise.  Orphans
-    carry ``missing`` = the names of the sides that failed.
+    are broadcast when counted small and shuffle-joined otherwise.  A hub whose
+    keys come from the link's own source is not read at all: it is loaded from
+    a delivery before the links are, so it has every valid key of these rows.
+    Orphans carry ``missing`` = the names of the sides that failed.
     """
     a, b = spec.refs
     pairs = source.select(
@@ -127,6 +133,11 @@ def link_pairs(
     ).distinct()
     flagged = pairs
     for ref in (a, b):
+        if spec.defines(ref):
+            key = F.col(ref.hub.bk)
+            valid = key.isNotNull() & ~key.isin(*ref.hub.invalid) if ref.hub.invalid else key.isNotNull()
+            flagged = flagged.withColumn(f"_in_{ref.hub.bk}", F.when(valid, F.lit(True)))
+            continue
         keys = hubs[ref.hub.table].select(ref.hub.bk).withColumn(f"_in_{ref.hub.bk}", F.lit(True))
         if small is None:
             keys = broadcast_if_small(keys, BROADCAST_ROWS)

@@ -72,34 +72,36 @@ def dialogs_partition_swap_job(spark: SparkSession, folder: str) -> DataFrame:
 REPAIR_MONTHS = 4
 
 
-def repair_recent(spark: SparkSession, dialogs: DataFrame, base: str, ctx: RunContext = DEFAULT_CONTEXT, months: int = REPAIR_MONTHS) -> DataFrame:
-    """Set NULL message types to '0' in the last ``months`` calendar months.
-
-    Writes the table by day, clones its layout empty, fills the clone with
-    the repaired window, asserts the clone is clean, swaps the window's day
-    partitions into the table and asserts the table is clean in the window.
-    The day range is derived from the window: from the first day of its
-    first month to the last day present, future days included.
+def repair_recent(spark: SparkSession, table: str, work: str, ctx: RunContext = DEFAULT_CONTEXT, months: int = REPAIR_MONTHS) -> DataFrame:
+    """Set NULL message types to '0' in the last ``months`` calendar months of dialogs stored by day at ``table``.
+
+    Clones the table's layout empty in the folder ``work``, fills the clone
+    with the repaired window, asserts the clone is clean, swaps the window's
+    day partitions into the table and asserts the table is clean in the
+    window.  The window starts with the first day of its first month and
+    includes future days; earlier days are neither read nor written.  Give
+    each repair its own ``work``; a repair that was stopped while it swapped
+    is finished by calling it again with the same one.
     """
-    table, clone = f"{base}/dialogs", f"{base}/dialogs_clone"
-    write_by_day(dialogs, table, "message_ts", PART, ["message_from", "message_ts"])
+    clone = f"{work}/clone"
     clone_empty(spark, table, clone, PART)
-    first = shift_months(F.lit(ctx.as_of.date().replace(day=1)), F.lit(1 - months)).cast("date")
-    in_window = F.coalesce(F.col(PART) >= first, F.lit(False))
+    start = spark.range(1).select(shift_months(F.lit(ctx.as_of.date().replace(day=1)), F.lit(1 - months)).cast("date")).first()[0]
+    in_window = F.coalesce(F.col(PART) >= F.lit(start), F.lit(False))
     current = read_by_day(spark, table, PART)
     window_rows = fill_types(current.where(in_window))
     window_rows.select(*current.columns).write.mode("append").partitionBy(PART).parquet(clone)
     assert_none(read_by_day(spark, clone, PART), F.col("message_type").isNull(), "clone still has NULL message types")
-    days = current.where(in_window).agg(F.min(PART), F.max(PART)).first()
-    if days[0] is not None:
-        swap_range(spark, table, clone, PART, *days, f"{base}/_stage")
+    swap_range(spark, table, clone, PART, start, dt.date.max, f"{work}/stage")
     after = read_by_day(spark, table, PART)
     assert_none(after, in_window & F.col("message_type").isNull(), "dialogs still have NULL types in the window")
     return after.select(*DIALOG_COLUMNS)
 
 
 def dialogs_recent_repair_job(spark: SparkSession, folder: str) -> DataFrame:
-    return repair_recent(spark, read_table(spark, folder, model.DIALOGS), run_dir(spark, "dialogs_repair"))
+    """Store dialogs by day, then repair the table's last months."""
+    base = run_dir(spark, "dialogs_repair")
+    write_by_day(read_table(spark, folder, model.DIALOGS), f"{base}/dialogs", "message_ts", PART, ["message_from", "message_ts"])
+    return repair_recent(spark, f"{base}/dialogs", f"{base}/repair")
 
 
 def age_tier_compaction_job(spark: SparkSession, folder: str, ctx: RunContext = DEFAULT_CONTEXT) -> DataFrame:

@@ -94,8 +94,9 @@ class Vault:
 
     def load_link(self, source: DataFrame, spec: LinkSpec) -> tuple[DataFrame, DataFrame]:
         """Append the link pairs the table lacks; return them and the orphan pairs."""
-        hubs = {r.hub.table: self.table(r.hub.table) for r in spec.refs}
-        small = {r.hub.table: self.hub_is_small(r.hub) for r in spec.refs}
+        looked_up = [r.hub for r in spec.refs if not spec.defines(r)]
+        hubs = {hub.table: self.table(hub.table) for hub in looked_up}
+        small = {hub.table: self.hub_is_small(hub) for hub in looked_up}
         known, orphan = link_pairs(source, spec, hubs, small)
         if self.keep_pairs:
             # The pair lookups run once: known and orphan pairs are written
