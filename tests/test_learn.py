@@ -50,3 +50,11 @@ def test_propensity_counts_only_what_a_join_knew(spark):
     )
     got = {(r.group_id, r.user_id): (r.f_invited, r.f_groups, r.f_group_size, r.f_sent, r.wrote) for r in learn_jobs.propensity_features(staging).collect()}
     assert got == {(1, 7): (0, 0, 1, 1, 0), (2, 7): (1, 1, 0, 2, 1), (1, 8): (0, 0, 0, 1, 0), (1, 9): (0, 0, 0, 0, 0)}
+
+
+def test_propensity_reads_stored_features_and_needs_no_past(spark, odd):
+    staging = Staging.read(spark, odd)
+    rows = learn_jobs.writer_propensity(staging)
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    nothing_past = learn_jobs.writer_propensity(staging, RunContext(as_of=dt.datetime(1990, 1, 1)))
+    assert nothing_past.count() == rows.count() and nothing_past.where("propensity IS NOT NULL OR split = 'past'").isEmpty()

@@ -8,8 +8,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultforge.context import DEFAULT_CONTEXT, RunContext
+from vaultforge.context import DEFAULT_CONTEXT, RunContext, run_dir
 from vaultforge.operators.learn import fit_propensity, fit_type_classifier, predict_types
+from vaultforge.operators.quality import union_all
 from vaultforge.plans.marts import known_events
 from vaultforge.sources.staging import Staging
 
@@ -45,15 +46,23 @@ def message_type_infer_job(spark: SparkSession, folder: str) -> DataFrame:
 PROPENSITY_HORIZON_DAYS = 90
 
 
-def counts_before(rows: DataFrame, asked: DataFrame, key: str, name: str) -> DataFrame:
-    """Per ``key`` and ``day`` of ``asked``, how many of ``rows`` the key has on earlier days.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and read back by everything that follows."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def counts_before(key: str, **rows: DataFrame) -> DataFrame:
+    """Per ``key`` and ``day``, how many rows of each frame the key has on earlier days.
 
     Rows are summed by day first, so a busy key's window holds days, not rows.
     """
-    both = rows.select(key, "day", F.lit(1).alias("n")).unionByName(asked.select(key, "day", F.lit(0).alias("n")))
-    days = both.where(F.col(key).isNotNull() & F.col("day").isNotNull()).groupBy(key, "day").agg(F.sum("n").alias("n"))
+    tagged = [df.select(key, "day", *(F.lit(int(name == other)).alias(other) for other in rows)) for name, df in rows.items()]
+    both = union_all(tagged).where(F.col(key).isNotNull() & F.col("day").isNotNull())
+    days = both.groupBy(key, "day").agg(*(F.sum(name).alias(name) for name in rows))
     earlier = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    return days.select(key, "day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).cast("double").alias(name))
+    return days.select(key, "day", *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).cast("double").alias(name) for name in rows))
 
 
 def propensity_features(st: Staging, horizon_days: int = PROPENSITY_HORIZON_DAYS) -> DataFrame:
@@ -66,12 +75,12 @@ def propensity_features(st: Staging, horizon_days: int = PROPENSITY_HORIZON_DAYS
     not followed by a message.
     """
     adds = known_events(st, ("add",))
-    first = F.min(F.struct("event_datetime", F.col("user_id_from").isNotNull().alias("invited"))).alias("first")
-    timed = adds.where(F.col("event_datetime").isNotNull()).groupBy("group_id", "user_id").agg(first)
-    joins = (
-        adds.select("group_id", "user_id").distinct().join(timed, ["group_id", "user_id"], "left")
+    add = F.struct("event_datetime", F.col("user_id_from").isNotNull().alias("invited"))
+    joins = stored(
+        adds.groupBy("group_id", "user_id").agg(F.min(F.when(F.col("event_datetime").isNotNull(), add)).alias("first"))
         .select("group_id", "user_id", F.col("first.event_datetime").alias("joined_at"), F.coalesce("first.invited", F.lit(False)).cast("double").alias("f_invited"))
-        .withColumn("day", F.to_date("joined_at"))
+        .withColumn("day", F.to_date("joined_at")),
+        "joins",
     )
     sent = st.dialogs.where(F.col("message_id").isNotNull()).select(
         F.col("message_from").alias("user_id"), F.col("message_group").alias("group_id"), "message_ts", F.to_date("message_ts").alias("day")
@@ -80,9 +89,8 @@ def propensity_features(st: Staging, horizon_days: int = PROPENSITY_HORIZON_DAYS
     writers = sent.join(joins.select("user_id", "group_id", "joined_at"), ["user_id", "group_id"]).where(soon).select("user_id", "group_id", F.lit(1.0).alias("wrote")).distinct()
     ages = st.users.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("user_id")).agg(F.max("age").alias("age"))
     f = (
-        joins.join(counts_before(joins, joins, "user_id", "f_groups"), ["user_id", "day"], "left")
-        .join(counts_before(joins, joins, "group_id", "f_group_size"), ["group_id", "day"], "left")
-        .join(counts_before(sent, joins, "user_id", "f_sent"), ["user_id", "day"], "left")
+        joins.join(counts_before("user_id", f_groups=joins, f_sent=sent), ["user_id", "day"], "left")
+        .join(counts_before("group_id", f_group_size=joins), ["group_id", "day"], "left")
         .join(writers, ["user_id", "group_id"], "left").join(ages, "user_id", "left")
     )
     return f.select(
@@ -102,18 +110,23 @@ def writer_propensity(st: Staging, ctx: RunContext = DEFAULT_CONTEXT, horizon_da
     Joins before ``as_of - horizon_days``, whose outcome is known by
     ``as_of``, train a logistic regression;
     every join, past and current, is scored.  ``split`` says which side of
-    the horizon a row is on and ``wrote`` what actually happened.
+    the horizon a row is on and ``wrote`` what actually happened.  Without past
+    joins to learn from, all probabilities are NULL.  The features are stored
+    first, because training reads them again and again.
     """
     cutoff = ctx.as_of - dt.timedelta(days=horizon_days)
-    rows = propensity_features(st, horizon_days)
+    rows = stored(propensity_features(st, horizon_days), "propensity_features")
     is_past = F.col("joined_at") < F.lit(cutoff).cast("timestamp_ntz")
-    model = fit_propensity(rows.where(is_past), FEATURES, "wrote")
-    scored = model.transform(rows)
+    past = rows.where(is_past)
+    if past.isEmpty():
+        scored, propensity = rows, F.lit(None).cast("double")
+    else:
+        scored, propensity = fit_propensity(past, FEATURES, "wrote").transform(rows), F.get(vector_to_array("probability"), 1)
     return scored.select(
         "group_id", "user_id",
         F.col("joined_at").cast("timestamp_ntz").alias("joined_at"),
         F.when(is_past, F.lit("past")).otherwise(F.lit("current")).alias("split"),
-        F.get(vector_to_array("probability"), 1).alias("propensity"),
+        propensity.alias("propensity"),
         (F.col("wrote") > 0).alias("wrote"),
     )
 
