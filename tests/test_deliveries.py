@@ -1,4 +1,4 @@
-"""Small deliveries are compared with large vault tables without moving those tables."""
+"""Small deliveries are compared with large vault tables without moving those tables, and are parsed once."""
 
 import datetime as dt
 
@@ -6,6 +6,7 @@ import pytest
 
 from vaultforge import model
 from vaultforge.plans.vault_jobs import Vault
+from vaultforge.streaming import feeds
 
 LINK = model.L_USER_GROUP_ACTIVITY
 
@@ -45,3 +46,12 @@ def test_a_delivery_does_not_shuffle_the_link_table(spark, tmp_path, no_small_ta
     assert found(new) == [(4, 10)] and orphan.count() == 2
     assert "SortMergeJoin" not in plans[0]
     assert vault.table(LINK.table).count() == 4
+
+
+def test_a_stream_parses_each_delivery_once(spark, tmp_path):
+    tables = feeds.BatchTables(spark, str(tmp_path))
+    body = "group_id,user_id,user_id_from,event,event_datetime\n10,1,,add,2022-01-01 00:00:00\n10,x,,add,2022-01-01 00:00:00\n"  # made up for the test
+    delivery = spark.createDataFrame([("a.csv", "group_log", dt.datetime(2022, 1, 2), body)], feeds.LANDING_SCHEMA)
+    parsed = feeds._parsed(delivery, model.GROUP_LOG_FILE, tables)
+    assert all("/_parsed/" in f for f in parsed.inputFiles())
+    assert feeds.good_rows(parsed, model.GROUP_LOG_FILE).count() == feeds.rejects(parsed).count() == 1

@@ -59,6 +59,11 @@ class BatchTables:
     def all(self, name: str) -> DataFrame:
         return self.store.read(name)
 
+    def scratch(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` computed once and read back; the next batch replaces it."""
+        self.store.overwrite(name, df)
+        return self.store.read(name)
+
 
 def landing_stream(spark: SparkSession, feed_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Landing rows as a stream, oldest feed files first."""
@@ -90,9 +95,10 @@ def _start(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint:
     return w.start()
 
 
-def _parsed(deliveries: DataFrame, spec) -> DataFrame:
+def _parsed(deliveries: DataFrame, spec, tables: BatchTables) -> DataFrame:
+    """The records of one target's deliveries, parsed once for all that is written from them."""
     mine = deliveries.where(F.col("target") == spec.target)
-    return parse_records(split_records(mine, spec.header), spec)
+    return tables.scratch(f"_parsed/{spec.target}", parse_records(split_records(mine, spec.header), spec))
 
 
 def seed_activity_vault(tables: BatchTables, users: DataFrame, groups: DataFrame, group_log: DataFrame | None, ctx: RunContext) -> None:
@@ -132,7 +138,7 @@ def start_group_log_links(
     spec = model.GROUP_LOG_FILE
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        p = _parsed(df.where(F.col("target") == "group_log"), spec)
+        p = _parsed(df, spec, tables)
         tables.write("group_log_rejects", rejects(p), batch_id)
         _append_links(tables, good_rows(p, spec), model.L_USER_GROUP_ACTIVITY, batch_id, ctx)
 
@@ -154,7 +160,7 @@ def start_group_log_auth_history(
 
     def batch(df: DataFrame, batch_id: int) -> None:
         fresh = first_deliveries(df.where(F.col("target") == "group_log"), tables, batch_id)
-        p = _parsed(fresh, spec)
+        p = _parsed(fresh, spec, tables)
         tables.write("group_log_rejects", rejects(p), batch_id)
         events = good_rows(p, spec)
         known = _append_links(tables, events, link, batch_id, ctx)
@@ -177,7 +183,7 @@ def start_dialogs_vault(
 
     def batch(df: DataFrame, batch_id: int) -> None:
         fresh = first_deliveries(df.where(F.col("target") == "dialogs"), tables, batch_id)
-        p = _parsed(fresh, spec)
+        p = _parsed(fresh, spec, tables)
         tables.write("dialogs_rejects", rejects(p), batch_id)
         rows = good_rows(p, spec)
         new = hub_rows(rows, hub, ctx)
@@ -216,11 +222,9 @@ def start_landing_staging(
         for spec in model.FILE_SPECS.values():
             if spec.target not in present:
                 continue
-            p = _parsed(fresh, spec)
-            tables.store.overwrite(f"_parsed/{spec.target}", p.withColumn(BATCH, F.lit(batch_id)))
-            back = tables.store.read(f"_parsed/{spec.target}").drop(BATCH)
-            tables.write(spec.table, good_rows(back, spec), batch_id)
-            set_aside.append(rejects(back))
+            p = _parsed(fresh, spec, tables)
+            tables.write(spec.table, good_rows(p, spec), batch_id)
+            set_aside.append(rejects(p))
         if set_aside:
             out = set_aside[0]
             for r in set_aside[1:]:
