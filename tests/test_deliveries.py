@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from vaultforge import model
+from vaultforge.context import DEFAULT_CONTEXT
 from vaultforge.plans.vault_jobs import Vault
 from vaultforge.streaming import feeds
 
@@ -48,6 +49,15 @@ def test_a_delivery_does_not_shuffle_the_link_table(spark, tmp_path, no_small_ta
     assert vault.table(LINK.table).count() == 4
 
 
+def test_a_stream_looks_each_pair_up_once(spark, tmp_path, no_small_tables):
+    tables = feeds.BatchTables(spark, str(tmp_path))
+    feeds.seed_activity_vault(tables, *people(spark), pairs(spark, (1, 10), (2, 20)), DEFAULT_CONTEXT)
+    known = feeds._append_links(tables, pairs(spark, (1, 10), (3, 20), (9, 20)), LINK, 0, DEFAULT_CONTEXT)
+    assert found(known) == [(1, 10), (3, 20)]
+    assert all("/_pairs/" in f for f in known.inputFiles())
+    assert found(tables.all(LINK.table).where("batch_id = 0")) == [(3, 20)]
+
+
 def test_a_stream_parses_each_delivery_once(spark, tmp_path):
     tables = feeds.BatchTables(spark, str(tmp_path))
     body = "group_id,user_id,user_id_from,event,event_datetime\n10,1,,add,2022-01-01 00:00:00\n10,x,,add,2022-01-01 00:00:00\n"  # made up for the test
