@@ -377,32 +377,24 @@ def vault_incremental_load_job(spark: SparkSession, folder: str, cutoff: dt.date
     return out
 
 
+def colliding(keys: DataFrame) -> DataFrame:
+    """Hash values that occur more than once; ``keys`` has a row for each business key, so only hashes are shuffled."""
+    return keys.groupBy("table_name", "hk").agg(F.count(F.lit(1)).alias("n_keys")).where(F.col("n_keys") > 1)
+
+
 def hash_key_collisions(st: Staging) -> DataFrame:
     """Hash values of hubs and links that stand for two or more business keys."""
     src = st.by_name()
     parts = []
     for h in model.HUBS:
         keys = src[h.source].select(F.col(h.source_key).alias("k")).where(F.col("k").isNotNull()).distinct()
-        parts.append(keys.select(F.lit(h.table).alias("table_name"), hash_key("k").alias("hk"), F.col("k").cast("string").alias("bk")))
+        parts.append(keys.select(F.lit(h.table).alias("table_name"), hash_key("k").alias("hk")))
     for l in model.LINKS:
         a, b = l.refs
         pairs = src[l.source].select(F.col(a.source_col).alias("a"), F.col(b.source_col).alias("b"))
         pairs = pairs.where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct()
-        parts.append(
-            pairs.select(
-                F.lit(l.table).alias("table_name"),
-                hash_key(hash_key("a"), hash_key("b")).alias("hk"),
-                F.concat_ws("|", F.col("a").cast("string"), F.col("b").cast("string")).alias("bk"),
-            )
-        )
-    allk = parts[0]
-    for p in parts[1:]:
-        allk = allk.unionByName(p)
-    return (
-        allk.groupBy("table_name", "hk")
-        .agg(F.count_distinct("bk").alias("n_keys"))
-        .where(F.col("n_keys") > 1)
-    )
+        parts.append(pairs.select(F.lit(l.table).alias("table_name"), hash_key(hash_key("a"), hash_key("b")).alias("hk")))
+    return colliding(union_all(parts))
 
 
 def hash_key_collisions_job(spark: SparkSession, folder: str) -> DataFrame:
