@@ -29,6 +29,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return F.broadcast(df) if n <= max_rows else df
 
 
+def key_lookup(keys: DataFrame) -> DataFrame:
+    """Distinct ``keys`` to look rows up in, as the right side of a join.
+
+    Few keys are broadcast.  Otherwise each task hashes its share of the keys
+    and lets the other side stream past, which needs no sort of that side.
+    """
+    return broadcast_if_small(keys.hint("shuffle_hash"))
+
+
 def rows_asked_for(table: DataFrame, asked: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` whose ``key`` occurs in ``asked``, which has at most ``BROADCAST_KEYS`` rows.
 

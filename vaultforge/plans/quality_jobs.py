@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vaultforge import model
 from vaultforge.context import DEFAULT_CONTEXT
-from vaultforge.operators.joins import broadcast_if_small, not_in
+from vaultforge.operators.joins import broadcast_if_small, key_lookup, not_in
 from vaultforge.operators.quality import (
     check_violations,
     date_bounds,
@@ -165,30 +165,40 @@ def any_of(conditions: list[Column]) -> Column:
     return reduce(or_, (F.coalesce(c, F.lit(False)) for c in conditions), F.lit(False))
 
 
+def flag_known(rows: DataFrame, column: str, ids: DataFrame, flag: str) -> DataFrame:
+    """Rows with ``flag``, true where ``ids`` holds the value of ``column`` and NULL elsewhere.
+
+    Rows without a value match nothing.  They are spread by their other columns,
+    so that a mostly empty column doesn't send them all to one task.
+    """
+    spread = F.coalesce(column, F.xxhash64(*(c for c in rows.columns if c != column)))
+    known = ids.select(F.col("id").alias(column), F.col("id").alias("_spread"), F.lit(True).alias(flag))
+    return rows.withColumn("_spread", spread).join(known, [column, "_spread"], "left").drop("_spread")
+
+
 def table_violations(name: str, df: DataFrame, key: str | None, parents: list[tuple[str, DataFrame]], rules: dict, required: tuple) -> DataFrame:
     """Rows of one table that break its constraints, counted by kind in one scan.
 
-    Rows with equal key and references are first counted together, with how
-    many of them break a check or lack a required value.  Keys and references
-    are then judged on those counts alone.
+    Each row is narrowed to its key, its references and whether it breaks a
+    check or lacks a required value.  References are looked up row by row, and
+    only a table with a key is grouped, once, by that key.
     """
     columns = list(dict.fromkeys([*([key] if key else []), *(column for column, _ in parents)]))
     broken = any_of([~rule for rule in rules.values()]), any_of([F.col(c).isNull() for c in required])
-    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_rows"), *(F.count_if(b).alias(f"broken_{i}") for i, b in enumerate(broken)))
+    rows = df.select(*columns, *(b.alias(f"broken_{i}") for i, b in enumerate(broken)))
     orphan = []
     for i, (column, ids) in enumerate(parents):
-        groups = groups.join(ids.select(F.col("id").alias(column), F.lit(True).alias(f"known_{i}")), column, "left")
+        rows = flag_known(rows, column, ids, f"known_{i}")
         orphan.append(F.col(column).isNotNull() & F.col(f"known_{i}").isNull())
-    groups = groups.withColumn("orphans", F.when(any_of(orphan), F.col("n_rows")).otherwise(0))
-    counted = ["n_rows", "broken_0", "broken_1", "orphans"]
+    counts = {"n_rows": F.count(F.lit(1)), "check": F.count_if("broken_0"), "not_null": F.count_if("broken_1"), "foreign_key": F.count_if(any_of(orphan))}
+    kinds = [kind for kind, declared in (("primary_key", key), ("foreign_key", parents), ("check", rules), ("not_null", required)) if declared]
     if key:
-        groups = groups.groupBy(key).agg(*(F.sum(c).alias(c) for c in counted))
-        counted.append("repeated")
-        groups = groups.withColumn("repeated", F.when(F.col(key).isNull() | (F.col("n_rows") > 1), F.col("n_rows")).otherwise(0))
-    kinds = {"primary_key": "repeated" if key else None, "foreign_key": "orphans" if parents else None, "check": "broken_0" if rules else None, "not_null": "broken_1" if required else None}
-    kinds = {kind: column for kind, column in kinds.items() if column}
-    totals = groups.agg(*(F.coalesce(F.sum(column), F.lit(0)).alias(kind) for kind, column in kinds.items()))
-    return totals.unpivot([], list(kinds), "kind", "violating_rows").select("kind", F.lit(name).alias("table_name"), "violating_rows")
+        counted = rows.groupBy(key).agg(*(c.alias(kind) for kind, c in counts.items()))
+        counted = counted.withColumn("primary_key", F.when(F.col(key).isNull() | (F.col("n_rows") > 1), F.col("n_rows")).otherwise(0))
+        totals = counted.agg(*(F.coalesce(F.sum(kind), F.lit(0)).alias(kind) for kind in kinds))
+    else:
+        totals = rows.agg(*(counts[kind].alias(kind) for kind in kinds))
+    return totals.unpivot([], kinds, "kind", "violating_rows").select("kind", F.lit(name).alias("table_name"), "violating_rows")
 
 
 def staging_quality_report(st: Staging) -> DataFrame:
@@ -199,7 +209,7 @@ def staging_quality_report(st: Staging) -> DataFrame:
     """
     keys = primary_keys(st)
     rules = {table: found for table, _, _, found in check_rules(st)}
-    ids = {id(parent): broadcast_if_small(parent.select("id").where("id IS NOT NULL").distinct()) for parent in (st.users, st.groups)}
+    ids = {id(parent): key_lookup(parent.select("id").where("id IS NOT NULL").distinct()) for parent in (st.users, st.groups)}
     parents: dict[str, list] = {}
     for _, table, _, column, parent, _ in foreign_keys(st):
         parents.setdefault(table, []).append((column, ids[id(parent)]))
