@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from vaultforge.plans import quality_jobs
+from vaultforge.plans import history_jobs, quality_jobs
+from vaultforge.sources.staging import Staging
 
 
 @pytest.fixture
@@ -18,9 +19,18 @@ def plain_shuffles(spark):
         spark.conf.set(name, value)
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rows_without_a_reference_are_spread(spark, plain_shuffles):
     rows = spark.range(8000).select("id", F.when(F.col("id") < 10, F.col("id")).alias("parent"))
     flagged = quality_jobs.flag_known(rows, "parent", spark.range(5).hint("shuffle_hash"), "known")
     assert flagged.where("known").count() == 5 and flagged.count() == 8000
     largest = flagged.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert largest < 2000
+
+
+def test_repeated_events_are_not_grouped(spark, odd, plain_shuffles):
+    plan = plan_of(history_jobs.membership_periods(Staging.read(spark, odd)))
+    assert not [line for line in plan.splitlines() if "HashAggregate" in line and "event_datetime" in line]

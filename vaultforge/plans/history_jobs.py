@@ -14,7 +14,7 @@ from vaultforge.operators.joins import broadcast_if_small
 from vaultforge.operators.maintenance import changed
 from vaultforge.operators.tables import TableStore
 from vaultforge.plans.maintenance_jobs import MEMBER_COLUMNS
-from vaultforge.plans.marts import known_events, known_user_keys
+from vaultforge.plans.marts import known_events, known_group_keys, known_user_keys
 from vaultforge.sources.staging import Staging, read_table
 
 
@@ -46,15 +46,16 @@ def membership_periods(st: Staging) -> DataFrame:
 
     Events count by time, leaves before adds at the same moment.  Only those
     that change the membership matter: an add after a leave or after nothing,
-    and a leave after an add.
+    and a leave after an add.  Repeats sort next to each other and so change
+    nothing.  Users are looked up for the periods, which are fewer than the events.
     """
     pair = ["group_id", "user_id"]
-    events = known_events(st, ("add", "leave")).where(F.col("event_datetime").isNotNull())
-    events = events.select(*pair, "event_datetime", (F.col("event") == "add").alias("joins")).distinct()
+    events = st.group_log.where("event IN ('add', 'leave') AND event_datetime IS NOT NULL AND user_id IS NOT NULL")
+    events = events.join(known_group_keys(st), "group_id", "left_semi").select(*pair, "event_datetime", (F.col("event") == "add").alias("joins"))
     in_time = Window.partitionBy(*pair).orderBy("event_datetime", "joins")
     turns = events.withColumn("member", F.lag("joins", 1, False).over(in_time)).where("joins != member")
     periods = turns.withColumn("left_at", F.lead("event_datetime").over(in_time)).where("joins")
-    return periods.select(
+    return periods.join(known_user_keys(st), "user_id", "left_semi").select(
         *pair,
         F.col("event_datetime").cast("timestamp_ntz").alias("joined_at"),
         F.col("left_at").cast("timestamp_ntz").alias("left_at"),
