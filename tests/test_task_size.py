@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from vaultforge.operators import aggregates
 from vaultforge.plans import history_jobs, quality_jobs
 from vaultforge.sources.staging import Staging
 
@@ -34,3 +35,9 @@ def test_rows_without_a_reference_are_spread(spark, plain_shuffles):
 def test_repeated_events_are_not_grouped(spark, odd, plain_shuffles):
     plan = plan_of(history_jobs.membership_periods(Staging.read(spark, odd)))
     assert not [line for line in plan.splitlines() if "HashAggregate" in line and "event_datetime" in line]
+
+
+def test_more_events_mean_more_tasks(spark, odd, plain_shuffles, monkeypatch):
+    monkeypatch.setattr(aggregates, "TASK_ROWS", 100)
+    st = Staging.read(spark, odd)
+    assert history_jobs.membership_periods(st).rdd.getNumPartitions() >= st.group_log.count() / 100

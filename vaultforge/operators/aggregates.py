@@ -9,6 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Rows that one task sorts or groups at once; with a handful of columns, about 100 MB.
+TASK_ROWS = 1_000_000
+
+
+def dealt(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to as many tasks as give each about ``TASK_ROWS`` of ``rows`` rows.
+
+    More data then means more tasks, not larger ones.  Small data still goes to
+    every core.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // TASK_ROWS))
+    return df.repartition(tasks, *keys)
+
+
 def distinct_counts(
     df: DataFrame,
     by: Sequence[str],

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vaultforge import model
 from vaultforge.context import run_dir
 from vaultforge.functions import exact_ratio
+from vaultforge.operators.aggregates import dealt
 from vaultforge.operators.joins import broadcast_if_small
 from vaultforge.operators.maintenance import changed
 from vaultforge.operators.tables import TableStore
@@ -52,6 +53,7 @@ def membership_periods(st: Staging) -> DataFrame:
     pair = ["group_id", "user_id"]
     events = st.group_log.where("event IN ('add', 'leave') AND event_datetime IS NOT NULL AND user_id IS NOT NULL")
     events = events.join(known_group_keys(st), "group_id", "left_semi").select(*pair, "event_datetime", (F.col("event") == "add").alias("joins"))
+    events = dealt(events, st.group_log.count(), *pair)
     in_time = Window.partitionBy(*pair).orderBy("event_datetime", "joins")
     turns = events.withColumn("member", F.lag("joins", 1, False).over(in_time)).where("joins != member")
     periods = turns.withColumn("left_at", F.lead("event_datetime").over(in_time)).where("joins")
