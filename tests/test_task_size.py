@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vaultforge.operators import aggregates
-from vaultforge.plans import history_jobs, quality_jobs
+from vaultforge.plans import audience_jobs, history_jobs, quality_jobs
 from vaultforge.sources.staging import Staging
 
 
@@ -41,3 +41,11 @@ def test_more_events_mean_more_tasks(spark, odd, plain_shuffles, monkeypatch):
     monkeypatch.setattr(aggregates, "TASK_ROWS", 100)
     st = Staging.read(spark, odd)
     assert history_jobs.membership_periods(st).rdd.getNumPartitions() >= st.group_log.count() / 100
+
+
+def test_votes_for_groups_are_not_shuffled(spark, plain_shuffles):
+    baskets = spark.createDataFrame([(1, [1, 2]), (2, [1, 2]), (3, [1])], "user_id long, groups array<long>")
+    similar = spark.createDataFrame([(1, 2, "0.5"), (2, 1, "0.5")], "group_id long, other long, similarity string")
+    best = audience_jobs.recommend_groups(baskets, similar.withColumn("similarity", F.col("similarity").cast("decimal(38,18)")))
+    assert [(r.user_id, r.group_id) for r in best.collect()] == [(3, 2)]
+    assert "hashpartitioning(user_id#" in plan_of(best) and ", other#" not in "".join(line for line in plan_of(best).splitlines() if "Exchange hashpartitioning" in line)

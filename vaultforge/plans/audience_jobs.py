@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vaultforge.context import run_dir
 from vaultforge.functions import exact_ratio, month_diff
-from vaultforge.operators.aggregates import cube_counts, distinct_counts
+from vaultforge.operators.aggregates import cube_counts, dealt, distinct_counts
 from vaultforge.operators.joins import broadcast_if_small
 from vaultforge.plans.history_jobs import membership_periods
 from vaultforge.plans.marts import known_events, known_group_keys, known_user_keys
@@ -122,9 +122,11 @@ def recommend_groups(baskets: DataFrame, similar: DataFrame, most: int = RECOMME
 
     A group scores the sum of its similarities to those of the user's groups
     that have it as a neighbour.  Each joined group also votes for itself, with
-    no similarity, which marks it as joined without another join.
+    no similarity, which marks it as joined without another join.  Users are dealt
+    to tasks before they vote, so votes, far more than joins, are never shuffled.
     """
-    joined = baskets.select("user_id", F.explode("groups").alias("group_id"))
+    votes_expected = (baskets.agg(F.sum(F.size("groups"))).first()[0] or 0) * NEIGHBOURS
+    joined = dealt(baskets, votes_expected, "user_id").select("user_id", F.explode("groups").alias("group_id"))
     themselves = similar.select("group_id").distinct().select("group_id", F.col("group_id").alias("other"), F.lit(None).cast("decimal(38,18)").alias("similarity"))
     votes = joined.join(broadcast_if_small(similar.unionByName(themselves)), "group_id")
     scores = votes.groupBy("user_id", "other").agg(F.sum("similarity").alias("score"), F.bool_or(F.col("similarity").isNull()).alias("joined"))
