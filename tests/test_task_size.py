@@ -49,3 +49,10 @@ def test_votes_for_groups_are_not_shuffled(spark, plain_shuffles):
     best = audience_jobs.recommend_groups(baskets, similar.withColumn("similarity", F.col("similarity").cast("decimal(38,18)")))
     assert [(r.user_id, r.group_id) for r in best.collect()] == [(3, 2)]
     assert "hashpartitioning(user_id#" in plan_of(best) and ", other#" not in "".join(line for line in plan_of(best).splitlines() if "Exchange hashpartitioning" in line)
+
+
+def test_distinct_numbers_stay_numbers(spark):
+    rows = spark.createDataFrame([(1, 5, 7), (1, 5, 8), (1, None, 8)], "g long, a long, b long")
+    counts = aggregates.distinct_counts(rows, ["g"], {"a": (F.lit(True), F.col("a")), "b": (F.lit(True), F.col("b"))})
+    assert [tuple(r) for r in counts.collect()] == [(1, 1, 2)]
+    assert "as string" not in plan_of(counts)

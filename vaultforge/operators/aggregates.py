@@ -38,12 +38,15 @@ def distinct_counts(
     grouped count per measure is pivoted into columns.  This replaces the
     ``Expand`` Spark plans for several distinct aggregates, which copies
     every row once per measure before shuffling.
-    Groups with no tuple for a measure get 0.
+    Groups with no tuple for a measure get 0.  Values of one type keep it, since
+    numbers take less room than their texts; mixed ones are compared as text.
     """
     names = list(measures)
+    types = {field.dataType for field in df.select(*(val.alias(name) for name, (_, val) in measures.items())).schema}
+    shared = types.pop() if len(types) == 1 else "string"
     tagged = F.array(
         *[
-            F.when(cond & val.isNotNull(), F.struct(F.lit(i).alias("m"), val.cast("string").alias("v")))
+            F.when(cond & val.isNotNull(), F.struct(F.lit(i).alias("m"), val.cast(shared).alias("v")))
             for i, (cond, val) in enumerate(measures.values())
         ]
     )
