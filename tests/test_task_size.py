@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from vaultforge.operators import aggregates
-from vaultforge.plans import audience_jobs, history_jobs, quality_jobs
+from vaultforge.operators import aggregates, joins
+from vaultforge.plans import audience_jobs, history_jobs, marts, quality_jobs
 from vaultforge.sources.staging import Staging
 
 
@@ -56,3 +56,9 @@ def test_distinct_numbers_stay_numbers(spark):
     counts = aggregates.distinct_counts(rows, ["g"], {"a": (F.lit(True), F.col("a")), "b": (F.lit(True), F.col("b"))})
     assert [tuple(r) for r in counts.collect()] == [(1, 1, 2)]
     assert "as string" not in plan_of(counts)
+
+
+def test_events_are_not_sorted_to_look_users_up(spark, odd, plain_shuffles, monkeypatch):
+    monkeypatch.setattr(joins, "broadcast_if_small", lambda keys: keys)
+    plan = plan_of(marts.known_events(Staging.read(spark, odd)))
+    assert plan.count("ShuffledHashJoin") == 2 and "Sort" not in plan

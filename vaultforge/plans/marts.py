@@ -17,21 +17,21 @@ from pyspark.sql import functions as F
 from vaultforge.context import DEFAULT_CONTEXT, RunContext
 from vaultforge.functions import exact_ratio, hash_key, minus_years, trunc_day
 from vaultforge.operators.aggregates import distinct_counts
-from vaultforge.operators.joins import broadcast_if_small
+from vaultforge.operators.joins import broadcast_if_small, key_lookup
 from vaultforge.sources.staging import Staging
 
 TOP_K = 10
 
 
 def known_user_keys(st: Staging, name: str = "user_id") -> DataFrame:
-    """Distinct chat_users ids, broadcast when counted small."""
+    """Distinct chat_users ids to look rows up in."""
     keys = st.users.select(F.col("id").alias(name)).where(F.col(name).isNotNull()).distinct()
-    return broadcast_if_small(keys)
+    return key_lookup(keys)
 
 
 def known_group_keys(st: Staging, name: str = "group_id") -> DataFrame:
     keys = st.groups.select(F.col("id").alias(name)).where(F.col(name).isNotNull()).distinct()
-    return broadcast_if_small(keys)
+    return key_lookup(keys)
 
 
 def known_events(st: Staging, events: tuple[str, ...] | None = None, groups_known: bool = True) -> DataFrame:
