@@ -8,6 +8,16 @@ from vaultforge.plans import audience_jobs, history_jobs, marts, quality_jobs
 from vaultforge.sources.staging import Staging
 
 
+@pytest.fixture
+def staging(spark):
+    ids = spark.range(1, 101)
+    log = spark.range(1000).selectExpr(
+        "id % 7 AS group_id", "id % 120 AS user_id", "CAST(NULL AS long) AS user_id_from",
+        "IF(id % 3 = 0, 'leave', 'add') AS event", "timestamp_seconds(1600000000 + id) AS event_datetime",
+    )
+    return Staging(users=ids, groups=ids, dialogs=ids, group_log=log)
+
+
 @pytest.fixture
 def plain_shuffles(spark):
     """Shuffles as large tables have them: not merged into one task, and no side broadcast by its size."""
@@ -32,15 +42,14 @@ def test_rows_without_a_reference_are_spread(spark, plain_shuffles):
     assert largest < 2000
 
 
-def test_repeated_events_are_not_grouped(spark, odd, plain_shuffles):
-    plan = plan_of(history_jobs.membership_periods(Staging.read(spark, odd)))
+def test_repeated_events_are_not_grouped(staging, plain_shuffles):
+    plan = plan_of(history_jobs.membership_periods(staging))
     assert not [line for line in plan.splitlines() if "HashAggregate" in line and "event_datetime" in line]
 
 
-def test_more_events_mean_more_tasks(spark, odd, plain_shuffles, monkeypatch):
+def test_more_events_mean_more_tasks(staging, plain_shuffles, monkeypatch):
     monkeypatch.setattr(aggregates, "TASK_ROWS", 100)
-    st = Staging.read(spark, odd)
-    assert history_jobs.membership_periods(st).rdd.getNumPartitions() >= st.group_log.count() / 100
+    assert history_jobs.membership_periods(staging).rdd.getNumPartitions() >= staging.group_log.count() / 100
 
 
 def test_votes_for_groups_are_not_shuffled(spark, plain_shuffles):
@@ -58,7 +67,7 @@ def test_distinct_numbers_stay_numbers(spark):
     assert "as string" not in plan_of(counts)
 
 
-def test_events_are_not_sorted_to_look_users_up(spark, odd, plain_shuffles, monkeypatch):
+def test_events_are_not_sorted_to_look_users_up(staging, plain_shuffles, monkeypatch):
     monkeypatch.setattr(joins, "broadcast_if_small", lambda keys: keys)
-    plan = plan_of(marts.known_events(Staging.read(spark, odd)))
+    plan = plan_of(marts.known_events(staging))
     assert plan.count("ShuffledHashJoin") == 2 and "Sort" not in plan
