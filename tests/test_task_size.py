@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from vaultforge import model
 from vaultforge.operators import aggregates, joins
-from vaultforge.plans import audience_jobs, history_jobs, marts, quality_jobs
+from vaultforge.plans import audience_jobs, history_jobs, marts, quality_jobs, vault_jobs
 from vaultforge.sources.staging import Staging
 
 
@@ -71,3 +72,19 @@ def test_events_are_not_sorted_to_look_users_up(staging, plain_shuffles, monkeyp
     monkeypatch.setattr(joins, "broadcast_if_small", lambda keys: keys)
     plan = plan_of(marts.known_events(staging))
     assert plan.count("ShuffledHashJoin") == 2 and "Sort" not in plan
+
+
+@pytest.mark.parametrize("small", [True, False])
+def test_events_on_known_pairs_are_found_without_shuffling_events(spark, staging, plain_shuffles, monkeypatch, small):
+    monkeypatch.setattr(vault_jobs.Vault, "hub_is_small", lambda vault, hub: small)
+    vault = vault_jobs.new_vault(spark, "events", keep_batches=False, keep_pairs=True)
+    registered = staging.users.selectExpr("id", "timestamp_ntz '2020-01-01 00:00:00' AS registration_dt")
+    for hub in (model.H_USERS, model.H_GROUPS):
+        vault.load_hub(registered, hub)
+    link, orphans = vault.load_link(staging.group_log, model.L_USER_GROUP_ACTIVITY)
+    known = staging.group_log.where("user_id BETWEEN 1 AND 100 AND group_id BETWEEN 1 AND 100")
+    pairs = staging.group_log.select("user_id", "group_id").distinct().count()
+    assert link.count() == known.select("user_id", "group_id").distinct().count() == pairs - orphans.count()
+    history = vault_jobs.auth_history_rows(vault, staging)
+    assert history.count() == known.count()
+    assert "SortMergeJoin" not in plan_of(history)

@@ -9,6 +9,8 @@ into several tasks at run time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,6 +49,17 @@ def rows_asked_for(table: DataFrame, asked: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(asked.select(key).where(F.col(key).isNotNull()).distinct()), key, "left_semi")
 
 
+def unknown_keys(rows: DataFrame, columns: Sequence[str], ids: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``columns`` that column ``key`` of ``ids`` lacks, under that name; NULL is none of them.
+
+    Most references are good, so these are few even where the known ids are
+    many.  Rows marked by them stay where they are; a lookup among many ids
+    would shuffle every row.
+    """
+    asked = rows.select(F.explode(F.array(*columns)).alias(key)).where(F.col(key).isNotNull()).distinct()
+    return asked.join(key_lookup(ids.select(key)), key, "left_anti")
+
+
 def not_in(df: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Rows where ``df[col] NOT IN (SELECT parent_col FROM parent)``.
 

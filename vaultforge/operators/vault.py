@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vaultforge.context import RunContext
 from vaultforge.functions import hash_key
-from vaultforge.operators.joins import BROADCAST_ROWS, broadcast_if_small, rows_asked_for
+from vaultforge.operators.joins import BROADCAST_KEYS, BROADCAST_ROWS, broadcast_if_small, rows_asked_for
 
 
 @dataclass(frozen=True)
@@ -111,13 +111,14 @@ def load_hub(
     return rows.join(existing.select(spec.hk), spec.hk, "left_anti")
 
 
-def link_pairs(
+def judged_pairs(
     source: DataFrame,
     spec: LinkSpec,
     hubs: Mapping[str, DataFrame],
     small: Mapping[str, bool] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Distinct business-key pairs of a link, split into known and orphan pairs.
+    unknown: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Distinct business-key pairs of a link, with what each lacks.
 
     Pairs are deduplicated before any lookup, so a hot key (a bot sender, a
     busy group) reaches the lookups once per partner rather than once per
@@ -125,7 +126,9 @@ def link_pairs(
     are broadcast when counted small and shuffle-joined otherwise.  A hub whose
     keys come from the link's own source is not read at all: it is loaded from
     a delivery before the links are, so it has every valid key of these rows.
-    Orphans carry ``missing`` = the names of the sides that failed.
+    ``unknown`` may hold the keys of the source that a large hub lacks, which
+    are looked up instead of the hub.  ``missing`` names the sides of an orphan
+    that failed and is NULL for a known pair.
     """
     a, b = spec.refs
     pairs = source.select(
@@ -138,6 +141,11 @@ def link_pairs(
             valid = key.isNotNull() & ~key.isin(*ref.hub.invalid) if ref.hub.invalid else key.isNotNull()
             flagged = flagged.withColumn(f"_in_{ref.hub.bk}", F.when(valid, F.lit(True)))
             continue
+        if unknown and ref.hub.table in unknown:
+            lacking = broadcast_if_small(unknown[ref.hub.table].withColumn("_out", F.lit(True)))
+            valid = F.col(ref.hub.bk).isNotNull() & F.col("_out").isNull()
+            flagged = flagged.join(lacking, ref.hub.bk, "left").withColumn(f"_in_{ref.hub.bk}", F.when(valid, F.lit(True))).drop("_out")
+            continue
         keys = hubs[ref.hub.table].select(ref.hub.bk).withColumn(f"_in_{ref.hub.bk}", F.lit(True))
         if small is None:
             keys = broadcast_if_small(keys, BROADCAST_ROWS)
@@ -145,7 +153,6 @@ def link_pairs(
             keys = F.broadcast(keys)
         flagged = flagged.join(keys, ref.hub.bk, "left")
     ka, kb = F.col(f"_in_{a.hub.bk}").isNotNull(), F.col(f"_in_{b.hub.bk}").isNotNull()
-    known = flagged.where(ka & kb).select(a.hub.bk, b.hub.bk)
     missing = F.concat_ws(
         ",",
         F.when(~ka, F.lit(a.hub.bk)),
@@ -153,8 +160,31 @@ def link_pairs(
     )
     if a.hub.bk == b.hub.bk:
         raise ValueError("a link needs two distinct hub key names")
-    orphan = flagged.where(~(ka & kb)).select(a.hub.bk, b.hub.bk, missing.alias("missing"))
-    return known, orphan
+    return flagged.select(a.hub.bk, b.hub.bk, F.when(~(ka & kb), missing).alias("missing"))
+
+
+def split_pairs(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Judged pairs as known ones and orphans."""
+    return pairs.where(F.col("missing").isNull()).drop("missing"), pairs.where(F.col("missing").isNotNull())
+
+
+def link_pairs(
+    source: DataFrame,
+    spec: LinkSpec,
+    hubs: Mapping[str, DataFrame],
+    small: Mapping[str, bool] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The known pairs of a link and its orphans, as ``judged_pairs`` tells them apart."""
+    return split_pairs(judged_pairs(source, spec, hubs, small))
+
+
+def known_link_events(events: DataFrame, orphans: DataFrame, spec: LinkSpec) -> DataFrame:
+    """The events on known pairs, told by the few keys that orphan pairs lack, so that no event is shuffled."""
+    for ref in spec.refs:
+        lacking = orphans.where(F.col("missing").contains(ref.hub.bk) & F.col(ref.hub.bk).isNotNull())
+        keys = broadcast_if_small(lacking.select(F.col(ref.hub.bk).alias(ref.source_col)).distinct(), BROADCAST_KEYS)
+        events = events.where(F.col(ref.source_col).isNotNull()).join(keys, ref.source_col, "left_anti")
+    return events
 
 
 def hubs_asked_for(source: DataFrame, spec: LinkSpec, hubs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -220,7 +250,7 @@ def load_satellite(source: DataFrame, spec: SatSpec, ctx: RunContext) -> DataFra
 
 def load_event_satellite(
     events: DataFrame,
-    known_pairs: DataFrame,
+    known_pairs: DataFrame | None,
     spec: LinkSpec,
     ctx: RunContext,
     user_from: str = "user_id_from",
@@ -231,8 +261,9 @@ def load_event_satellite(
     """One satellite row per event whose pair is a known link; repeats kept.
 
     The events are joined to the distinct known pairs, not to the two hubs
-    separately, so each event row takes part in a single shuffle join.  With
-    ``distinct`` exact duplicate events collapse to one row.
+    separately, so each event row takes part in a single shuffle join.  Without
+    pairs, all events are on known ones.  With ``distinct`` exact duplicate
+    events collapse to one row.
     """
     a, b = spec.refs
     rows = events.select(a.source_col, b.source_col, user_from, event, event_ts)
@@ -240,7 +271,7 @@ def load_event_satellite(
         rows = rows.distinct()
     on = [a.hub.bk, b.hub.bk]
     rows = rows.withColumnsRenamed({a.source_col: a.hub.bk, b.source_col: b.hub.bk})
-    joined = rows.join(known_pairs.select(*on), on, "inner")
+    joined = rows if known_pairs is None else rows.join(known_pairs.select(*on), on, "inner")
     hk = hash_key(hash_key(a.hub.bk), hash_key(b.hub.bk))
     return joined.select(
         hk.alias(spec.hk),

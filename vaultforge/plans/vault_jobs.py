@@ -18,22 +18,26 @@ from pyspark.sql import functions as F
 from vaultforge import model
 from vaultforge.context import DEFAULT_CONTEXT, RunContext, run_dir
 from vaultforge.functions import hash_key
-from vaultforge.operators.joins import BROADCAST_KEYS, BROADCAST_ROWS
+from vaultforge.operators.joins import BROADCAST_KEYS, BROADCAST_ROWS, unknown_keys
 from vaultforge.operators.quality import union_all
 from vaultforge.operators.tables import TableStore, with_load_date
 from vaultforge.operators.vault import (
     HubSpec,
+    LinkRef,
     LinkSpec,
     SatSpec,
     audit,
     hub_rows,
     hubs_asked_for,
+    judged_pairs,
+    known_link_events,
     link_pairs,
     link_rows,
     load_event_satellite,
     load_hub,
     load_satellite,
     quarantine_events,
+    split_pairs,
     without_known,
 )
 from vaultforge.sources.staging import Staging
@@ -106,23 +110,27 @@ class Vault:
         if few:
             hubs = hubs_asked_for(source, spec, hubs)
         small = {hub.table: few or self.hub_is_small(hub) for hub in looked_up}
-        known, orphan = link_pairs(source, spec, hubs, small)
+        unknown = {r.hub.table: self._unknown(source, spec, r) for r in spec.refs if not small.get(r.hub.table, True)}
+        pairs = judged_pairs(source, spec, hubs, small, unknown)
         if self.keep_pairs:
             # The pair lookups run once: known and orphan pairs are written
             # together and read back by the link rows, the orphan table and
             # the event satellite.
-            pairs = known.withColumn("missing", F.lit(None).cast("string")).unionByName(orphan)
             self.store.overwrite(f"_pairs/{spec.table}", pairs)
             pairs = self.store.read(f"_pairs/{spec.table}")
-            a, b = spec.refs
-            known = pairs.where(F.col("missing").isNull()).select(a.hub.bk, b.hub.bk)
-            orphan = pairs.where(F.col("missing").isNotNull())
+        known, orphan = split_pairs(pairs)
         new = link_rows(known, spec, self.ctx)
         if self.has(spec.table):
             new = without_known(new, self.table(spec.table), spec.hk, few)
         keys = tuple(r.hub.bk for r in spec.refs)
         return self._append_batch(spec.table, new, keys), orphan
 
+    def _unknown(self, source: DataFrame, spec: LinkSpec, ref: LinkRef) -> DataFrame:
+        """The keys of one side of a link that its hub lacks, found once."""
+        name = f"_unknown/{spec.table}/{ref.hub.table}"
+        self.store.overwrite(name, unknown_keys(source, [ref.source_col], self.table(ref.hub.table), ref.hub.bk))
+        return self.store.read(name)
+
     def write_orphans(self, name: str, orphan: DataFrame) -> DataFrame:
         self.store.overwrite(name, orphan)
         return self.store.read(name)
@@ -177,10 +185,10 @@ def auth_history_rows(vault: Vault, st: Staging, distinct: bool = False) -> Data
     spec = model.L_USER_GROUP_ACTIVITY
     if vault.has(f"_pairs/{spec.table}"):
         pairs = vault.store.read(f"_pairs/{spec.table}")
-        known = pairs.where(F.col("missing").isNull()).select("user_id", "group_id")
-    else:
-        hubs = {r.hub.table: vault.table(r.hub.table) for r in spec.refs}
-        known, _ = link_pairs(st.group_log, spec, hubs)
+        events = known_link_events(st.group_log, pairs.where(F.col("missing").isNotNull()), spec)
+        return load_event_satellite(events, None, spec, vault.ctx, distinct=distinct)
+    hubs = {r.hub.table: vault.table(r.hub.table) for r in spec.refs}
+    known, _ = link_pairs(st.group_log, spec, hubs)
     return load_event_satellite(st.group_log, known, spec, vault.ctx, distinct=distinct)
 
 

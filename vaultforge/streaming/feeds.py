@@ -17,9 +17,11 @@ from vaultforge.operators.tables import TableStore
 from vaultforge.operators.vault import (
     hub_rows,
     hubs_asked_for,
+    judged_pairs,
     link_pairs,
     link_rows,
     load_event_satellite,
+    split_pairs,
     without_known,
 )
 from vaultforge.sources.landing import LANDING_SCHEMA, good_rows, parse_records, rejects, split_records
@@ -121,9 +123,8 @@ def _append_links(tables: BatchTables, staged: DataFrame, spec, batch_id: int, c
     hubs = {r.hub.table: tables.before(r.hub.table, batch_id + 1) for r in spec.refs if not spec.defines(r)}
     if few:
         hubs = hubs_asked_for(staged, spec, hubs)
-    known, orphan = link_pairs(staged, spec, hubs, dict.fromkeys(hubs, True) if few else None)
-    pairs = tables.scratch(f"_pairs/{spec.table}", known.withColumn("missing", F.lit(None).cast("string")).unionByName(orphan))
-    known, orphan = pairs.where("missing IS NULL").drop("missing"), pairs.where("missing IS NOT NULL")
+    pairs = judged_pairs(staged, spec, hubs, dict.fromkeys(hubs, True) if few else None)
+    known, orphan = split_pairs(tables.scratch(f"_pairs/{spec.table}", pairs))
     new = link_rows(known, spec, ctx)
     old = tables.before(spec.table, batch_id)
     if old is not None:
