@@ -200,7 +200,7 @@ def start_dialogs_vault(
         new = hub_rows(rows, hub, ctx)
         old = tables.before(hub.table, batch_id)
         if old is not None:
-            new = new.join(old.select(hub.hk), hub.hk, "left_anti")
+            new = without_known(new, old, hub.hk, rows.count() <= BROADCAST_KEYS)
         tables.write(hub.table, new, batch_id)
         tables.write("message_times", new_times(rows), batch_id)
         for link in (model.L_USER_MESSAGE, model.L_GROUPS_DIALOGS):
