@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,12 @@ BATCH = "batch_id"
 NO_BATCH = -2
 # A scheduled stream wakes every 30 minutes, as the deliveries do.
 REFRESH_PERIOD = "30 minutes"
+# By default Spark keeps all state in the executors' heap, about 200 bytes a row.
+# On disk, counting the rows would cost one more look-up for each row written.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class BatchTables:
@@ -258,6 +265,23 @@ def landing_counts(tables: BatchTables) -> DataFrame:
     return counts.join(union_all(loaded), "target", "left").join(rejected, "target", "left").fillna(0, ["loaded", "rejected"]).select("target", "files", "loaded", "rejected")
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state on disk, unless the session has other settings for it.
+
+    A stream takes the session's settings when it starts.  One that resumes from
+    a checkpoint stays with the state store it began with.
+    """
+    added = [k for k in STATE_ON_DISK if spark.conf.get(k, None) is None]
+    for k in added:
+        spark.conf.set(k, STATE_ON_DISK[k])
+    try:
+        yield
+    finally:
+        for k in added:
+            spark.conf.unset(k)
+
+
 def start_group_joiners(
     spark: SparkSession, log_stream: DataFrame, users: DataFrame, groups: DataFrame,
     tables: BatchTables, checkpoint: str, trigger: str | None = None,
@@ -266,8 +290,8 @@ def start_group_joiners(
 
     Adds are joined to the static user and group keys, deduplicated per
     (group, user) in the state store with no watermark (late events always
-    count), and counted per group.  The complete counts replace the result
-    table on every batch.
+    count), and counted per group.  That state grows with the log, so it is kept
+    on disk.  The complete counts replace the result table on every batch.
     """
     ukeys = users.select(F.col("id").alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
     gkeys = groups.select(F.col("id").alias("group_id")).where(F.col("group_id").isNotNull()).distinct()
@@ -281,4 +305,5 @@ def start_group_joiners(
 
     w = counts.writeStream.outputMode("complete").foreachBatch(batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if trigger is None else w.trigger(processingTime=trigger)
-    return w.start()
+    with state_on_disk(log_stream.sparkSession):
+        return w.start()
